@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import cleaning as C
 from .operators import reports as RP
 from .operators import rollups as RU
+from .operators import rules as RL
+from .operators import audits as AU
+from .operators import trends as TR
+from .operators import statistics as ST
 from .settings import DEFAULT
 from .sources.extracts import load_extracts
 
@@ -152,3 +156,164 @@ def renewal_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_priority_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.renewal_priority_register(base(spark, data_dir), DEFAULT)
+
+
+# Business rules ------------------------------------------------------------
+
+
+def fiscal_year_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.fiscal_year_label(clean(spark, data_dir).costs, DEFAULT)
+
+
+def condition_state_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.condition_state_label(clean(spark, data_dir).inspections)
+
+
+def risk_rating_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.risk_rating_label(clean(spark, data_dir))
+
+
+def flood_zone_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.flood_zone_estimate(clean(spark, data_dir))
+
+
+def asset_criticality_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.asset_criticality_rule(clean(spark, data_dir))
+
+
+def modelled_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.modelled_condition(base(spark, data_dir), DEFAULT)
+
+
+def maintenance_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.maintenance_outlook(base(spark, data_dir))
+
+
+def work_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.work_cost_estimate(clean(spark, data_dir))
+
+
+def post_work_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.post_work_costs(clean(spark, data_dir), DEFAULT)
+
+
+def renewal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.renewal_candidates(base(spark, data_dir))
+
+
+def cost_estimate_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.cost_estimate_variance(clean(spark, data_dir))
+
+
+# Audits --------------------------------------------------------------------
+
+
+def condition_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.condition_state_audit(clean(spark, data_dir))
+
+
+def risk_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.risk_rating_audit(clean(spark, data_dir))
+
+
+def flood_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.flood_zone_audit(clean(spark, data_dir))
+
+
+def criticality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.criticality_audit(clean(spark, data_dir))
+
+
+def fiscal_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.fiscal_year_audit(clean(spark, data_dir))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.key_violations(extracts(spark, data_dir))
+
+
+def site_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.site_coverage_gaps(clean(spark, data_dir))
+
+
+def cost_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.cost_order_reconciliation(clean(spark, data_dir))
+
+
+def extract_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.extract_arrival_lag(extracts(spark, data_dir))
+
+
+# Trends and statistics -----------------------------------------------------
+
+
+def fiscal_year_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.fiscal_year_spend(clean(spark, data_dir), DEFAULT)
+
+
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.spend_cube(base(spark, data_dir))
+
+
+def annual_condition_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.annual_condition_snapshot(clean(spark, data_dir))
+
+
+def asset_condition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.asset_condition_history(clean(spark, data_dir))
+
+
+def inspector_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.inspector_workload(clean(spark, data_dir))
+
+
+def rolling_12m_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.rolling_12m_spend(clean(spark, data_dir))
+
+
+def defect_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.defect_category_trend(clean(spark, data_dir))
+
+
+def condition_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.condition_change(RP.annual_condition_trend(clean(spark, data_dir), DEFAULT))
+
+
+def backlog_vs_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.backlog_vs_capital(RP.asset_type_summary(base(spark, data_dir), DEFAULT))
+
+
+def reactive_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.reactive_share_alerts(RP.monthly_maintenance_trend(clean(spark, data_dir)))
+
+
+def top_reactive_assets_by_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.top_reactive_assets_by_suburb(clean(spark, data_dir))
+
+
+def inspection_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.inspection_overdue(clean(spark, data_dir), DEFAULT)
+
+
+def condition_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.condition_forecast(clean(spark, data_dir))
+
+
+def condition_deterioration_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.condition_deterioration_slope(clean(spark, data_dir))
+
+
+def deterioration_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.deterioration_model_fit(clean(spark, data_dir))
+
+
+def condition_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.condition_score_quantiles(clean(spark, data_dir))
+
+
+def approx_distinct_assets_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.approx_distinct_assets_monthly(clean(spark, data_dir))
+
+
+def repair_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.repair_cost_quantiles(clean(spark, data_dir))
