@@ -17,6 +17,11 @@ from .operators import rules as RL
 from .operators import audits as AU
 from .operators import trends as TR
 from .operators import statistics as ST
+from .plans import dashboard as DB
+from .plans import forecast as FC
+from .plans import loading as LD
+from .plans import renewal as RN
+from .session import work_dir
 from .settings import DEFAULT
 from .sources.extracts import load_extracts
 
@@ -317,3 +322,24 @@ def approx_distinct_assets_monthly(spark: SparkSession, data_dir: str) -> DataFr
 
 def repair_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.repair_cost_quantiles(clean(spark, data_dir))
+
+
+# Plans ---------------------------------------------------------------------
+
+
+def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, write the six dashboard reports under the shared folder, return their row counts."""
+    return DB.dashboard_build(spark, extracts(spark, data_dir), work_dir(spark, "dashboard"), DEFAULT)
+
+
+def raw_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed load of the six extracts with quarantine, under the shared folder."""
+    return LD.load_raw_extracts(spark, data_dir, work_dir(spark, "raw-load"))
+
+
+def reactive_work_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.reactive_work_forecast(clean(spark, data_dir), DEFAULT)
+
+
+def renewal_program_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RN.renewal_program_schedule(spark, base(spark, data_dir), settings=DEFAULT)
