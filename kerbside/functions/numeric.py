@@ -58,6 +58,17 @@ def round_double(x, scale: int) -> Column:
     return F.round(_col(x).cast("double"), scale)
 
 
+def round_half_away(x, scale: int) -> Column:
+    """Round a double's own value (not its printed form) half away from zero.
+
+    ``sign(x) * floor(|x| * 10^s + 0.5) / 10^s`` in double arithmetic: a sum
+    such as 15.024999999999995 rounds to 15.02, as the value it is.
+    """
+    v = _col(x).cast("double")
+    k = float(10**scale)
+    return F.signum(v) * F.floor(F.abs(v) * F.lit(k) + F.lit(0.5)) / F.lit(k)
+
+
 def money(x) -> Column:
     """Cast an exact sum to the reporting money type ``decimal(38,2)``."""
     return _col(x).cast("decimal(38,2)")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .numeric import round_half_away
+
 # Condition state bands by score, from the best band down (score at least ...).
 CONDITION_BANDS = [(4.5, "Excellent"), (3.5, "Good"), (2.5, "Fair"), (1.5, "Poor")]
 CONDITION_FLOOR_STATE = "Critical"
@@ -187,7 +189,7 @@ def modelled_score(age_years, life_years, asset_type, flood_zone_col, criticalit
         - lookup(flood_zone_col, MODEL_FLOOD_PENALTY)
         - lookup(criticality, MODEL_CRITICALITY_PENALTY)
     )
-    rounded = F.round(raw, 1)
+    rounded = round_half_away(raw, 1)
     return F.when(rounded.isNotNull(), F.least(F.greatest(rounded, F.lit(1.0)), F.lit(5.0)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
-from ..functions.numeric import exact_mean, half_up_quotient, half_up_ratio, money, money_sum
+from ..functions.numeric import exact_mean, half_up_quotient, half_up_ratio, money, money_sum, round_half_away
 from ..settings import DEFAULT, Settings
 from .cleaning import Clean
 from .rollups import (
@@ -273,7 +273,7 @@ def priority_score(base: DataFrame) -> DataFrame:
         "life_consumed_pct",
         "reactive_cost_24m_aud",
         "replacement_value_aud",
-        F.round(pts, 2).alias("priority_score"),
+        round_half_away(pts, 2).alias("priority_score"),
     )
 
 
@@ -332,7 +332,7 @@ def renewal_priority_register(base: DataFrame, settings: Settings = DEFAULT) ->
     )
     scored = base.select(
         *REGISTER_COLUMNS[:-2],
-        F.round(pts, 2).alias("priority_score"),
+        round_half_away(pts, 2).alias("priority_score"),
         _recommendation(settings).alias("recommendation"),
     )
     order = [F.col("priority_score").desc_nulls_last(), F.col("capital_pipeline_aud").desc_nulls_last(), F.col("asset_id").asc_nulls_first()]
