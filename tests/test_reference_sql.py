@@ -13,6 +13,7 @@ from kerbside import jobs
 from kerbside.operators import cleaning_sql as CS
 from kerbside.operators import reports_sql as PS
 from kerbside.operators import rollups_sql as RS
+from kerbside.operators import rules_sql as LS
 
 from .compare import diff_rows, duck_rows
 
@@ -46,6 +47,16 @@ CASES = {
     "priority_score": PS.PRIORITY_SCORE_SQL,
     "renewal_recommendation": PS.RENEWAL_RECOMMENDATION_SQL,
     "renewal_priority_register": PS.RENEWAL_PRIORITY_REGISTER_SQL,
+    "fiscal_year_label": LS.FISCAL_YEAR_LABEL_SQL,
+    "condition_state_label": LS.CONDITION_STATE_LABEL_SQL,
+    "risk_rating_label": LS.RISK_RATING_LABEL_SQL,
+    "flood_zone_estimate": LS.FLOOD_ZONE_ESTIMATE_SQL,
+    "asset_criticality_rule": LS.ASSET_CRITICALITY_RULE_SQL,
+    "condition_state_audit": LS.CONDITION_STATE_AUDIT_SQL,
+    "risk_rating_audit": LS.RISK_RATING_AUDIT_SQL,
+    "flood_zone_audit": LS.FLOOD_ZONE_AUDIT_SQL,
+    "criticality_audit": LS.CRITICALITY_AUDIT_SQL,
+    "fiscal_year_audit": LS.FISCAL_YEAR_AUDIT_SQL,
 }
 
 ORDERED = {
