@@ -14,6 +14,7 @@ from kerbside.operators import cleaning_sql as CS
 from kerbside.operators import reports_sql as PS
 from kerbside.operators import rollups_sql as RS
 from kerbside.operators import rules_sql as LS
+from kerbside.operators import trends_sql as TS
 
 from .compare import diff_rows, duck_rows
 
@@ -57,9 +58,23 @@ CASES = {
     "flood_zone_audit": LS.FLOOD_ZONE_AUDIT_SQL,
     "criticality_audit": LS.CRITICALITY_AUDIT_SQL,
     "fiscal_year_audit": LS.FISCAL_YEAR_AUDIT_SQL,
+    "fiscal_year_spend": TS.FISCAL_YEAR_SPEND_SQL,
+    "spend_cube": TS.SPEND_CUBE_SQL,
+    "annual_condition_snapshot": TS.ANNUAL_CONDITION_SNAPSHOT_SQL,
+    "asset_condition_history": TS.ASSET_CONDITION_HISTORY_SQL,
+    "inspector_workload": TS.INSPECTOR_WORKLOAD_SQL,
+    "rolling_12m_spend": TS.ROLLING_12M_SPEND_SQL,
+    "defect_category_trend": TS.DEFECT_CATEGORY_TREND_SQL,
+    "condition_change": TS.CONDITION_CHANGE_SQL,
+    "backlog_vs_capital": TS.BACKLOG_VS_CAPITAL_SQL,
+    "reactive_share_alerts": TS.REACTIVE_SHARE_ALERTS_SQL,
+    "top_reactive_assets_by_suburb": TS.TOP_REACTIVE_ASSETS_BY_SUBURB_SQL,
+    "inspection_overdue": TS.INSPECTION_OVERDUE_SQL,
 }
 
 ORDERED = {
+    "condition_change",
+    "reactive_share_alerts",
     "kpi_summary",
     "renewal_priority_register",
     "monthly_maintenance_trend",
