@@ -1,7 +1,8 @@
-"""Reference SQL (DuckDB) for the business-rule labels and the label audits."""
+"""Reference SQL (DuckDB) for the business-rule labels, the label audits and the data-quality audits."""
 
 from __future__ import annotations
 
+from ..functions.sql_text import strict_date
 from .cleaning_sql import with_clean
 
 RULE_CTES = """
@@ -122,3 +123,84 @@ FROM fiscal_year_label f JOIN clean_costs c ON c.cost_id = f.cost_id
 WHERE f.derived_fiscal_year IS NOT NULL AND c.fiscal_year IS DISTINCT FROM f.derived_fiscal_year
 """
 )
+
+KEY_VIOLATIONS_SQL = """
+WITH ids AS (
+    SELECT 'asset_register' AS table_name, trim(asset_id) AS k FROM asset_register
+    UNION ALL SELECT 'asset_sites', trim(location_id) FROM asset_sites
+    UNION ALL SELECT 'inspections', trim(inspection_id) FROM inspections
+    UNION ALL SELECT 'work_orders', trim(work_order_id) FROM work_orders
+    UNION ALL SELECT 'cost_ledger', trim(cost_id) FROM cost_ledger
+),
+registered AS (
+    SELECT DISTINCT trim(asset_id) AS k FROM asset_register WHERE trim(asset_id) <> ''
+),
+named AS (
+    SELECT 'asset_sites' AS table_name, trim(asset_id) AS k FROM asset_sites
+    UNION ALL SELECT 'inspections', trim(asset_id) FROM inspections
+    UNION ALL SELECT 'work_orders', trim(asset_id) FROM work_orders
+    UNION ALL SELECT 'cost_ledger', trim(asset_id) FROM cost_ledger
+),
+orders AS (
+    SELECT DISTINCT trim(work_order_id) AS k FROM work_orders WHERE trim(work_order_id) <> ''
+)
+SELECT table_name, 'duplicate_key' AS rule, k AS key, count(*)::BIGINT AS row_count
+FROM ids WHERE k <> '' GROUP BY table_name, k HAVING count(*) > 1
+UNION ALL
+SELECT table_name, 'orphan_asset', k, count(*)::BIGINT
+FROM named WHERE k <> '' AND k NOT IN (SELECT k FROM registered) GROUP BY table_name, k
+UNION ALL
+SELECT 'cost_ledger', 'orphan_work_order', trim(linked_work_order_id), count(*)::BIGINT
+FROM cost_ledger
+WHERE trim(linked_work_order_id) <> '' AND trim(linked_work_order_id) NOT IN (SELECT k FROM orders)
+GROUP BY trim(linked_work_order_id)
+"""
+
+SITE_COVERAGE_GAPS_SQL = with_clean(
+    """
+SELECT asset_id, asset_type, site_count, CASE WHEN site_count = 0 THEN 'no_site' ELSE 'multiple_sites' END AS gap
+FROM (
+    SELECT a.asset_id, a.asset_type, count(s.location_id)::BIGINT AS site_count
+    FROM clean_assets a LEFT JOIN (SELECT asset_id, 1 AS location_id FROM clean_sites) s ON s.asset_id = a.asset_id
+    GROUP BY ALL
+) WHERE site_count <> 1
+"""
+)
+
+COST_ORDER_RECONCILIATION_SQL = with_clean(
+    """
+SELECT 'no_cost' AS issue, w.work_order_id AS ref_id, 0::BIGINT AS cost_rows, 0::DECIMAL(38,2) AS amount_aud
+FROM clean_work_orders w
+WHERE w.status = 'Completed'
+  AND NOT EXISTS (SELECT 1 FROM clean_costs c WHERE c.linked_work_order_id = w.work_order_id)
+UNION ALL
+SELECT 'several_costs', w.work_order_id, count(*)::BIGINT, COALESCE(sum(c.amount_aud), 0)::DECIMAL(38,2)
+FROM clean_work_orders w JOIN clean_costs c ON c.linked_work_order_id = w.work_order_id
+GROUP BY w.work_order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_link', c.cost_id, 1::BIGINT, COALESCE(c.amount_aud, 0)::DECIMAL(38,2)
+FROM clean_costs c
+WHERE c.linked_work_order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_work_orders w WHERE w.work_order_id = c.linked_work_order_id)
+UNION ALL
+SELECT 'asset_mismatch', c.cost_id, 1::BIGINT, COALESCE(c.amount_aud, 0)::DECIMAL(38,2)
+FROM clean_costs c JOIN clean_work_orders w ON w.work_order_id = c.linked_work_order_id
+WHERE c.asset_id IS DISTINCT FROM w.asset_id
+"""
+)
+
+EXTRACT_ARRIVAL_LAG_SQL = f"""
+WITH events AS (
+    SELECT 'inspections' AS table_name, {strict_date('inspection_date')} AS event_date, exported_at FROM inspections
+    UNION ALL SELECT 'work_orders', {strict_date('work_date')}, exported_at FROM work_orders
+    UNION ALL SELECT 'cost_ledger', {strict_date('cost_date')}, exported_at FROM cost_ledger
+),
+lags AS (
+    SELECT table_name, strftime(event_date, '%Y-%m') AS event_month,
+           date_diff('day', event_date, CAST(timezone('UTC', exported_at) AS DATE)) AS lag_days
+    FROM events WHERE event_date IS NOT NULL
+)
+SELECT table_name, event_month, count(*)::BIGINT AS rows, count(*) FILTER (WHERE lag_days > 30)::BIGINT AS late_rows,
+       max(lag_days)::INTEGER AS max_lag_days
+FROM lags GROUP BY ALL
+"""

@@ -58,6 +58,10 @@ CASES = {
     "flood_zone_audit": LS.FLOOD_ZONE_AUDIT_SQL,
     "criticality_audit": LS.CRITICALITY_AUDIT_SQL,
     "fiscal_year_audit": LS.FISCAL_YEAR_AUDIT_SQL,
+    "key_violations": LS.KEY_VIOLATIONS_SQL,
+    "site_coverage_gaps": LS.SITE_COVERAGE_GAPS_SQL,
+    "cost_order_reconciliation": LS.COST_ORDER_RECONCILIATION_SQL,
+    "extract_arrival_lag": LS.EXTRACT_ARRIVAL_LAG_SQL,
     "fiscal_year_spend": TS.FISCAL_YEAR_SPEND_SQL,
     "spend_cube": TS.SPEND_CUBE_SQL,
     "annual_condition_snapshot": TS.ANNUAL_CONDITION_SNAPSHOT_SQL,
