@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from ..functions.sql_text import strict_date
+from ..functions.sql_text import half_up, strict_date
 from .cleaning_sql import with_clean
+from .rollups_sql import AS_OF, with_rollups
 
 RULE_CTES = """
 fiscal_year_label AS (
@@ -204,3 +205,120 @@ SELECT table_name, event_month, count(*)::BIGINT AS rows, count(*) FILTER (WHERE
        max(lag_days)::INTEGER AS max_lag_days
 FROM lags GROUP BY ALL
 """
+
+_TYPE_PENALTY = """CASE {t} WHEN 'Road Segment' THEN 0.30 WHEN 'Footpath' THEN 0.20 WHEN 'Drainage Line' THEN 0.28
+    WHEN 'Bridge' THEN 0.35 WHEN 'Park Facility' THEN 0.16 WHEN 'Community Building' THEN 0.22 END::DOUBLE"""
+_FLOOD_PENALTY = "CASE {z} WHEN 'Low' THEN 0.0 WHEN 'Moderate' THEN 0.25 WHEN 'High' THEN 0.55 END::DOUBLE"
+_CRIT_PENALTY = "CASE {c} WHEN 'Medium' THEN 0.0 WHEN 'High' THEN 0.12 WHEN 'Critical' THEN 0.18 END::DOUBLE"
+
+
+def _modelled(install: str, at: str, life: str, t: str, z: str, c: str) -> str:
+    age = f"(date_diff('day', {install}, {at})::DOUBLE / 365.25)"
+    raw = (
+        f"(5.1::DOUBLE - 3.8::DOUBLE * {age} / CASE WHEN {life} > 0 THEN {life}::DOUBLE END"
+        f" - {_TYPE_PENALTY.format(t=t)} - {_FLOOD_PENALTY.format(z=z)} - {_CRIT_PENALTY.format(c=c)})"
+    )
+    rounded = f"(sign({raw}) * floor(abs({raw}) * 10.0 + 0.5) / 10.0)"
+    # DuckDB's least and greatest skip NULLs; a NULL input must stay NULL.
+    return f"CASE WHEN {raw} IS NOT NULL THEN least(greatest({rounded}, 1.0), 5.0) END"
+
+
+MODELLED_CONDITION_SQL = with_rollups(
+    f"""
+SELECT asset_id, latest_condition_score,
+       {_modelled('install_date', AS_OF, 'expected_life_years', 'asset_type', 'flood_risk_zone', 'criticality')} AS expected_score
+FROM asset_base
+"""
+)
+
+MAINTENANCE_OUTLOOK_SQL = with_rollups(
+    """
+SELECT asset_id, latest_condition_score,
+       CASE asset_type WHEN 'Road Segment' THEN 1.30 WHEN 'Footpath' THEN 0.95 WHEN 'Drainage Line' THEN 1.15
+            WHEN 'Bridge' THEN 1.45 WHEN 'Park Facility' THEN 0.85 WHEN 'Community Building' THEN 1.10 END::DOUBLE
+         + CASE WHEN latest_condition_score IS NOT NULL
+                THEN greatest(0.0, (3.4 - latest_condition_score::DOUBLE) * 0.55) END AS workload_factor,
+       CASE WHEN latest_condition_score IS NOT NULL
+            THEN least(greatest(0.22 + (3.0 - latest_condition_score::DOUBLE) * 0.18, 0.18), 0.78) END AS reactive_probability
+FROM asset_base
+"""
+)
+
+CONDITION_FORECAST_SQL = with_clean(
+    f"""
+SELECT a.asset_id, y.year_end,
+       {_modelled('a.install_date', 'y.year_end', 'a.expected_life_years', 'a.asset_type', 's.flood_risk_zone', 'a.criticality')} AS forecast_score
+FROM clean_assets a
+LEFT JOIN clean_sites s ON s.asset_id = a.asset_id
+CROSS JOIN (SELECT make_date(CAST(y AS INTEGER), 12, 31) AS year_end FROM range(2026, 2036) t(y)) y
+"""
+)
+
+_ESTIMATE_CTES = """
+estimates AS (
+    SELECT w.work_order_id, w.asset_id, a.asset_type, w.maintenance_type, w.work_date, w.planned_unplanned,
+           (a.asset_type IN ('Bridge', 'Community Building') OR w.labor_hours > 16) AS contractor_needed,
+           round((w.labor_hours * CASE WHEN a.asset_type IN ('Bridge', 'Community Building') OR w.labor_hours > 16
+                                       THEN 155 ELSE 110 END
+                  + 1450 * CASE w.maintenance_type WHEN 'Preventive Maintenance' THEN 0.55
+                               WHEN 'Routine Servicing' THEN 0.40 WHEN 'Reactive Repair' THEN 1.00
+                               WHEN 'Defect Rectification' THEN 0.95 WHEN 'Emergency Repair' THEN 1.65
+                               WHEN 'Minor Renewal' THEN 2.25 END)
+                 * CASE WHEN a.asset_type = 'Bridge' THEN 1.55
+                        WHEN a.asset_type = 'Community Building' THEN 1.35
+                        WHEN a.asset_type = 'Drainage Line' AND w.maintenance_type IN ('Emergency Repair', 'Minor Renewal') THEN 1.25
+                        WHEN a.asset_type IN ('Road Segment', 'Footpath', 'Drainage Line', 'Bridge', 'Park Facility',
+                                              'Community Building') THEN 1 END, 2)::DECIMAL(18,2) AS estimated_cost_aud
+    FROM clean_work_orders w JOIN clean_assets a ON a.asset_id = w.asset_id
+)
+"""
+
+WORK_COST_ESTIMATE_SQL = with_clean(
+    "SELECT work_order_id, asset_id, contractor_needed, estimated_cost_aud FROM estimates", _ESTIMATE_CTES
+)
+
+POST_WORK_COSTS_SQL = with_clean(
+    """
+SELECT 'EST-' || work_order_id AS cost_id, asset_id, work_date AS cost_date,
+       CASE WHEN maintenance_type IN ('Minor Renewal', 'Emergency Repair') THEN 'Capital' ELSE 'Operational' END AS cost_type,
+       estimated_cost_aud AS amount_aud,
+       CASE WHEN planned_unplanned = 'Planned' THEN 'Operating Budget' ELSE 'Reactive Maintenance Reserve' END AS funding_source,
+       work_order_id AS linked_work_order_id,
+       CASE WHEN work_date IS NOT NULL
+            THEN 'FY' || CAST(year(work_date) + CASE WHEN month(work_date) >= 7 THEN 1 ELSE 0 END AS VARCHAR) END AS fiscal_year
+FROM estimates WHERE estimated_cost_aud IS NOT NULL
+""",
+    _ESTIMATE_CTES,
+)
+
+COST_ESTIMATE_VARIANCE_SQL = with_clean(
+    f"""
+SELECT asset_type, maintenance_type, count(*)::BIGINT AS orders, sum(actual)::DECIMAL(38,2) AS actual_aud,
+       sum(estimated_cost_aud)::DECIMAL(38,2) AS estimated_aud,
+       CASE WHEN sum(estimated_cost_aud) <> 0
+            THEN {half_up("100 * (sum(actual) - sum(estimated_cost_aud))", "sum(estimated_cost_aud)", 2)} END AS variance_pct
+FROM (
+    SELECT e.work_order_id, e.asset_type, e.maintenance_type, e.estimated_cost_aud,
+           COALESCE(sum(c.amount_aud), 0) AS actual
+    FROM estimates e JOIN clean_costs c ON c.linked_work_order_id = e.work_order_id
+    WHERE e.estimated_cost_aud IS NOT NULL
+    GROUP BY ALL
+) GROUP BY ALL
+""",
+    _ESTIMATE_CTES,
+)
+
+RENEWAL_CANDIDATES_SQL = with_rollups(
+    """
+SELECT asset_id, latest_condition_score, criticality, likelihood,
+       round(0.22 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_low_aud,
+       round(0.40 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_mid_aud,
+       round(0.58 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_high_aud,
+       'Capital Planned' AS cost_type, 'Renewal Program' AS funding_source
+FROM (
+    SELECT *, CASE WHEN latest_condition_score <= 2.2 THEN 1.0
+                   WHEN criticality = 'Critical' AND latest_condition_score <= 2.6 THEN 0.55 END::DOUBLE AS likelihood
+    FROM asset_base WHERE latest_condition_score IS NOT NULL
+) WHERE likelihood IS NOT NULL
+"""
+)

@@ -58,6 +58,13 @@ CASES = {
     "flood_zone_audit": LS.FLOOD_ZONE_AUDIT_SQL,
     "criticality_audit": LS.CRITICALITY_AUDIT_SQL,
     "fiscal_year_audit": LS.FISCAL_YEAR_AUDIT_SQL,
+    "modelled_condition": LS.MODELLED_CONDITION_SQL,
+    "maintenance_outlook": LS.MAINTENANCE_OUTLOOK_SQL,
+    "condition_forecast": LS.CONDITION_FORECAST_SQL,
+    "work_cost_estimate": LS.WORK_COST_ESTIMATE_SQL,
+    "post_work_costs": LS.POST_WORK_COSTS_SQL,
+    "cost_estimate_variance": LS.COST_ESTIMATE_VARIANCE_SQL,
+    "renewal_candidates": LS.RENEWAL_CANDIDATES_SQL,
     "key_violations": LS.KEY_VIOLATIONS_SQL,
     "site_coverage_gaps": LS.SITE_COVERAGE_GAPS_SQL,
     "cost_order_reconciliation": LS.COST_ORDER_RECONCILIATION_SQL,
