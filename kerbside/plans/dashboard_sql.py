@@ -1,0 +1,25 @@
+"""Reference SQL (DuckDB) for the dashboard build's per-report row counts."""
+
+from __future__ import annotations
+
+from ..operators.reports_sql import (
+    ANNUAL_CONDITION_TREND_SQL,
+    ASSET_TYPE_SUMMARY_SQL,
+    KPI_SUMMARY_SQL,
+    MONTHLY_MAINTENANCE_TREND_SQL,
+    RENEWAL_PRIORITY_REGISTER_SQL,
+    SUBURB_RISK_SUMMARY_SQL,
+)
+
+_REPORTS = [
+    ("kpi_summary", KPI_SUMMARY_SQL),
+    ("asset_type_summary", ASSET_TYPE_SUMMARY_SQL),
+    ("suburb_risk_summary", SUBURB_RISK_SUMMARY_SQL),
+    ("monthly_maintenance_trend", MONTHLY_MAINTENANCE_TREND_SQL),
+    ("annual_condition_trend", ANNUAL_CONDITION_TREND_SQL),
+    ("renewal_priority_register", RENEWAL_PRIORITY_REGISTER_SQL),
+]
+
+DASHBOARD_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count" for name, sql in _REPORTS
+)

@@ -26,6 +26,19 @@ def write_report(df: DataFrame, path: str) -> None:
     )
 
 
+# Marker the reader maps back to NULL.  An unquoted empty field (NULL as
+# written) reads as this marker, while a quoted empty field stays an empty
+# string; with the default marker, which is itself empty, both would be NULL.
+_NULL_MARKER = "\u0000"
+
+
 def read_report(spark, path: str) -> DataFrame:
-    """Read a written report back as text columns."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    """Read a written report back as text columns, NULL and empty text kept apart."""
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
+        .csv(path)
+    )
