@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.text import strict_date, trim_strings
 from ..operators.cleaning import clean_assets, clean_work_orders, latest_per_key
-from ..session import work_dir
+from ..session import materialised_ranges, work_dir
 
 BUCKET = "key_bucket"
 
@@ -115,9 +115,30 @@ def register_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def next_within_key(df: DataFrame, key: str, order_col: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the next greater ``order_col`` of the same ``key`` (NULL for the last).
+
+    A window partitioned by ``key`` alone would put all rows of a hot key in
+    one task.  Instead rows are range-partitioned on ``(key, order_col)``, so
+    a hot key spans several partitions; each partition takes the next value
+    locally, and the last row of a key in a partition looks up the first row
+    of the next non-empty partition in a table of one row per partition.
+    ``(key, order_col)`` must be unique.  The partitioned rows are
+    checkpointed so both passes see the same partitions.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialised_ranges(df, n, [F.col(key), F.col(order_col)])
+    local = ranged.withColumn(out, F.lead(order_col).over(Window.partitionBy("_pid", key).orderBy(order_col)))
+    # One row per non-empty partition: bounded by the partition count.
+    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order_col).alias("v"))).alias("_first"))
+    following = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_next"))
+    joined = local.join(F.broadcast(following), "_pid")
+    carried = F.when(F.col("_next.k") == F.col(key), F.col("_next.v"))
+    return joined.withColumn(out, F.coalesce(F.col(out), carried)).drop("_pid", "_next")
+
+
 def _intervals(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("asset_id").orderBy("valid_from")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn(
+    return next_within_key(versions, "asset_id", "valid_from", "valid_to").withColumn(
         "is_current", F.col("valid_to").isNull()
     ).select(*HISTORY_COLUMNS)
 

@@ -68,3 +68,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/kerbside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised_ranges(df, partitions: int, order: list):
+    """``df`` range-partitioned on ``order`` with a ``_pid`` column, checkpointed.
+
+    Range bounds come from a sample whose seed depends on the plan, so two
+    evaluations of the same range partitioning may cut it differently.  Jobs
+    that read the partitions twice (a local pass and a per-partition summary)
+    checkpoint them once into the shared folder and read that copy, which
+    also cuts the lineage a lost executor would have to recompute.
+    """
+    from pyspark.sql import functions as F
+
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
