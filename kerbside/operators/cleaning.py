@@ -18,17 +18,20 @@ from ..functions.text import blank_to_null, strict_date, trim_strings
 from ..sources.extracts import Extracts
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order_col: str, coarser: list[str] | None = None) -> DataFrame:
     """Keep one row per ``key``: the latest ``order_col``.
 
     Ties on ``order_col`` are broken by the remaining columns, so the pick is
     deterministic and re-cleaning gives the same row.  ``row_number() == 1``
     is planned with a map-side group limit, so a key with many versions is
-    cut down before the shuffle.
+    cut down before the shuffle.  ``coarser`` names columns that are
+    functions of the key (a storage bucket, say); adding them to the window
+    lets an existing partitioning on them serve it without another shuffle.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
+    coarser = list(coarser or [])
+    others = [c for c in df.columns if c not in (key, order_col, *coarser)]
     order = [F.col(order_col).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*coarser, key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

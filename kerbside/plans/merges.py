@@ -38,9 +38,16 @@ def _touched_buckets(batch: DataFrame) -> list[int]:
     return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
 
 
-def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, job: str) -> None:
-    """Stage the merged rows, then overwrite only their buckets in the table."""
+def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, job: str, by_bucket: bool = False) -> None:
+    """Stage the merged rows, then overwrite only their buckets in the table.
+
+    Rows are hash-partitioned by bucket first (unless ``by_bucket`` says they
+    already are), so each bucket is written by one task as one file rather
+    than one file per task per bucket.
+    """
     staging = work_dir(spark, f"{job}-staging")
+    if not by_bucket:
+        merged = merged.repartition(BUCKET)
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -67,9 +74,9 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     else:
         rows = batch
     key = "_merge_key"
-    keyed = rows.withColumn(key, F.struct(*[F.col(k) for k in keys]))
-    merged = latest_per_key(keyed, key, order_col).drop(key)
-    _write_buckets(spark, merged, path, job)
+    keyed = rows.repartition(BUCKET).withColumn(key, F.struct(*[F.col(k) for k in keys]))
+    merged = latest_per_key(keyed, key, order_col, coarser=[BUCKET]).drop(key)
+    _write_buckets(spark, merged, path, job, by_bucket=True)
 
 
 def merge_register_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = 64) -> None:
