@@ -256,6 +256,10 @@ def fiscal_year_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.fiscal_year_spend(clean(spark, data_dir), DEFAULT)
 
 
+def maintenance_spend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.maintenance_spend_ratio(clean(spark, data_dir), DEFAULT)
+
+
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.spend_cube(base(spark, data_dir))
 

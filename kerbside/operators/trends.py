@@ -263,3 +263,36 @@ def condition_forecast(clean: Clean, first_year: int = 2026, last_year: int = 20
             "forecast_score"
         ),
     )
+
+
+def maintenance_spend_ratio(clean: Clean, settings: Settings = DEFAULT) -> DataFrame:
+    """Per asset type and fiscal year: maintenance spend as a share of replacement value.
+
+    Spend is the linked (work-order) cost rows dated in the fiscal year,
+    credited to the asset named on the cost row; the denominator is the
+    replacement value of every registered asset of the type.  A low share on
+    an ageing type signals under-maintenance.  Costs are reduced per
+    (asset, fiscal year) before meeting the register, and the register is
+    reduced per type before the final join, so no join sees raw fact rows.
+    """
+    fy = R.fiscal_year("cost_date", settings.fiscal_start_month)
+    per_asset = (
+        clean.costs.where(F.col("linked_work_order_id").isNotNull() & F.col("cost_date").isNotNull())
+        .groupBy("asset_id", fy.alias("fiscal_year"))
+        .agg(F.sum("amount_aud").alias("spend"))
+    )
+    types = clean.assets.select("asset_id", "asset_type")
+    spend = per_asset.join(types, "asset_id", "inner").groupBy("asset_type", "fiscal_year").agg(
+        money_sum("spend").alias("maintenance_spend_aud")
+    )
+    value = clean.assets.groupBy(F.col("asset_type").alias("value_type")).agg(
+        money_sum("replacement_value_aud").alias("replacement_value_aud")
+    )
+    joined = spend.join(value, spend["asset_type"].eqNullSafe(value["value_type"]), "inner")
+    return joined.select(
+        "asset_type",
+        "fiscal_year",
+        "maintenance_spend_aud",
+        "replacement_value_aud",
+        half_up_ratio(F.col("maintenance_spend_aud") * 100, F.col("replacement_value_aud"), 2).alias("spend_pct"),
+    )

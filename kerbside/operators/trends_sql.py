@@ -167,3 +167,23 @@ WHERE a.status = 'Active'
   AND (l.last_inspection_date IS NULL OR date_diff('day', l.last_inspection_date, {AS_OF}) > 365)
 """
 )
+
+MAINTENANCE_SPEND_RATIO_SQL = with_rules(
+    f"""
+SELECT s.asset_type, s.fiscal_year, s.maintenance_spend_aud, v.replacement_value_aud,
+       {half_up("100 * s.maintenance_spend_aud", "v.replacement_value_aud", 2)} AS spend_pct
+FROM (
+    SELECT a.asset_type, f.derived_fiscal_year AS fiscal_year,
+           COALESCE(sum(c.amount_aud), 0)::DECIMAL(38,2) AS maintenance_spend_aud
+    FROM clean_costs c
+    JOIN fiscal_year_label f ON f.cost_id = c.cost_id
+    JOIN clean_assets a ON a.asset_id = c.asset_id
+    WHERE c.linked_work_order_id IS NOT NULL AND c.cost_date IS NOT NULL
+    GROUP BY ALL
+) s
+JOIN (
+    SELECT asset_type, COALESCE(sum(replacement_value_aud), 0)::DECIMAL(38,2) AS replacement_value_aud
+    FROM clean_assets GROUP BY asset_type
+) v ON v.asset_type IS NOT DISTINCT FROM s.asset_type
+"""
+)

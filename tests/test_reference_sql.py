@@ -81,6 +81,7 @@ CASES = {
     "reactive_share_alerts": TS.REACTIVE_SHARE_ALERTS_SQL,
     "top_reactive_assets_by_suburb": TS.TOP_REACTIVE_ASSETS_BY_SUBURB_SQL,
     "inspection_overdue": TS.INSPECTION_OVERDUE_SQL,
+    "maintenance_spend_ratio": TS.MAINTENANCE_SPEND_RATIO_SQL,
 }
 
 ORDERED = {
