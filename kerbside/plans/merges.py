@@ -59,14 +59,16 @@ def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, job: str,
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_col: str,
-                 buckets: int = 64, job: str = "merge") -> None:
+                 buckets: int = 64, job: str = "merge", bucket_keys: list[str] | None = None) -> None:
     """Upsert ``batch`` into the table at ``path``: per key, the greatest ``order_col`` wins.
 
     Ties on ``order_col`` are broken by the other columns, so the outcome
     does not depend on batch order.  A row older than the stored one never
-    replaces it.
+    replaces it.  Rows are stored in buckets of ``bucket_keys`` (default: the
+    key), which must be fixed for each key, so a reader can find rows by
+    another column, such as costs by their order.
     """
-    batch = with_bucket(batch, keys, buckets)
+    batch = with_bucket(batch, bucket_keys or keys, buckets)
     current = read_table(spark, path)
     if current is not None:
         touched = _touched_buckets(batch)

@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import year_month
-from ..plans.merges import current_table, merge_latest
-from ..operators.cleaning import Clean
-from ..operators.reports import monthly_maintenance_trend
-from ..operators.trends import reactive_share_alerts
+from ..plans.merges import merge_latest
+from .alerts import apply_alert_batch
 from .feeds import read_landing, stream_clean_costs, stream_clean_inspections, stream_clean_work_orders
 
 
@@ -131,7 +129,8 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
 
     Both feeds are unioned into one stream.  Each micro-batch merges order
     versions (latest export wins) and cost rows (one per id) into keyed state
-    tables, then rewrites the alert table from the current state.
+    tables and updates only the months its orders and costs touch
+    (see :mod:`kerbside.streaming.alerts`).
     """
     orders = stream_clean_work_orders(read_landing(spark, orders_landing, "work_orders", max_files_per_trigger))
     costs = stream_clean_costs(read_landing(spark, costs_landing, "cost_ledger", max_files_per_trigger))
@@ -146,10 +145,7 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
         F.col("linked_work_order_id").alias("link"), "amount_aud", "exported_at",
     )
     feed = order_feed.unionByName(cost_feed)
-    orders_path, costs_path, alerts_path = f"{state_dir}/orders", f"{state_dir}/costs", f"{state_dir}/alerts"
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        s = batch.sparkSession
+    def apply(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(F.col("kind") == "order").select(
             F.col("id").alias("work_order_id"), "asset_id", "work_date", "planned_unplanned", "exported_at"
         )
@@ -157,14 +153,7 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
             F.col("id").alias("cost_id"), "asset_id", F.col("link").alias("linked_work_order_id"),
             "amount_aud", "exported_at",
         )
-        merge_latest(s, orders_path, new_orders, ["work_order_id"], "exported_at", buckets=16, job="alert-orders")
-        merge_latest(s, costs_path, new_costs, ["cost_id"], "exported_at", buckets=16, job="alert-costs")
-        state = Clean(
-            assets=None, sites=None, inspections=None,
-            work_orders=current_table(s, orders_path), costs=current_table(s, costs_path), exposure=None,
-        )
-        alerts = reactive_share_alerts(monthly_maintenance_trend(state), watch, peak)
-        alerts.write.mode("overwrite").parquet(alerts_path)
+        apply_alert_batch(batch.sparkSession, state_dir, new_orders, new_costs, batch_id, watch, peak)
 
     q = (
         feed.writeStream.option("checkpointLocation", checkpoint_dir)
