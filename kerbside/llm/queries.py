@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.llm.decontamination import with_leaks
+from kerbside.llm.language import identify, train
+from kerbside.llm.mixing import mix_sources
 from kerbside.llm.near_duplicates import near_duplicates
+from kerbside.llm.quality import quality_filter
+from kerbside.llm.sharding import shard_documents
+from kerbside.llm.token_files import read_token_files, write_token_files
+from kerbside.llm.url_rules import SITE_RULES, WORD_RULES, filter_urls
+from kerbside.session import work_dir
+
+# The id that ends every document in the token files.
+END_ID = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +28,52 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near copies of every document, and whether it is the one to keep."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, SITE_RULES + WORD_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, for 24 shards of nearly equal bytes."""
+    return shard_documents(_table(spark, data_dir, "documents"), 24)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures and quality verdict of every document."""
+    return quality_filter(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_stop_words")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the training mix takes of every document."""
+    return mix_sources(_table(spark, data_dir, "documents").select("doc_id", "text", "source")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files, read back from them."""
+    path = work_dir(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"), path, tokenizer_file(), END_ID)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model that saw none of the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    return identify(docs.select("doc_id", "text"), train(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents quote, whole or slightly edited."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_leaks(docs, _table(spark, data_dir, "benchmark")).select("doc_id", F.inline("leaks"))

@@ -53,7 +53,7 @@ class ByteHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and text offsets of successive groups of texts; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -66,7 +66,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         last = min(last, len(column))
         yield first, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
         first = last
