@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kerbside.llm.text import FOLDED_CODES, ByteHashes, mixed, slices
+from kerbside.llm.text import FOLDED_CODES, ByteHashes, mixed, pieces, slices
 
 # Share of an item's words that may be edited, and items per pass over the documents.
 EDITS, ITEMS_PER_PASS = 0.2, 20_000
 # Shorter items are phrases that any text may contain.
 MIN_WORDS = 5
 SAMPLED, TARGET_RECALL = 3, 0.99
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Quotes compared in one go.
 BATCH = 2000
 
@@ -197,7 +197,7 @@ class BenchmarkIndex:
 def _searched(index: BenchmarkIndex, text: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("n_edits", pa.int32()), ("n_words", pa.int32())]))
-        for batch in batches:
+        for batch in pieces(batches):
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for at, data, offsets in slices(batch.column(text), SLICE_BYTES):
                 for row, k, distance in sorted(index.matches(*word_codes(data, offsets))):

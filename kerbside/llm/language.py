@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from kerbside.llm.text import slices
+from kerbside.llm.text import pieces, slices
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -69,7 +69,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         found = [row.astype(np.float16).tobytes() for rows, _ in _features(batch.column(0)) for row in rows]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["vector", "lang"])
 
@@ -117,7 +117,7 @@ def _classified(model: LanguageModel, text: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         limits = np.append(model.limits, 0)
-        for batch in batches:
+        for batch in pieces(batches):
             languages, scores, rejected = [], [], []
             for counts, lettered in _features(batch.column(text)):
                 near = np.full((len(counts), len(model.languages) + 1), -1.0, np.float32)

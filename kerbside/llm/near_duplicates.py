@@ -17,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.joins import skew_join
 from kerbside.functions.sizing import broadcast_if_small
 from kerbside.llm.tables import components, stored
-from kerbside.llm.text import mixed, shingle_sets
+from kerbside.llm.text import mixed, pieces, shingle_sets
 
 SKETCH_SIZE = 32
 # True similarities of 0.8 and more lie above this estimate from 32 values but for one pair in a million.
@@ -33,7 +33,7 @@ BROADCAST_ROWS = 1_000_000
 
 def _sketches(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, low, high, sketches = [], [], [], []
             for values in shingle_sets(batch.column(1), width):
                 spread = mixed(values.view(np.uint64))
@@ -41,7 +41,7 @@ def _sketches(width: int):
                 low.append(int(spread.sum().astype(np.int64)))
                 high.append(int(np.bitwise_xor.reduce(spread * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(7))
                                 .astype(np.int64)) if len(values) else 0)
-                sketches.append(values[:SKETCH_SIZE])
+                sketches.append(values[:SKETCH_SIZE].copy())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
                  pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "low", "high", "sketch"])
@@ -50,7 +50,7 @@ def _sketches(width: int):
 
 def _full_sets(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(shingle_sets(batch.column(1), width)), pa.list_(pa.int64()))],
                 ["doc_id", "shingles"])
@@ -58,7 +58,7 @@ def _full_sets(width: int):
 
 
 def _rare_lists(nodes: DataFrame) -> DataFrame:
-    """``value, doc_id`` for the rarest sketch values of each document.
+    """``doc_id, size, sketch, prefix``: each document's rarest sketch values, where others share them.
 
     Similar documents share at least half of their sketches, so they share a
     value among any half plus one: the rarest ones, whose lists are short.
@@ -69,26 +69,29 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
     listed = (skew_join(values, shared, ["value"]).groupBy("doc_id", "size")
               .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("shared"))
               .withColumn("prefix", (F.size("shared") - F.ceil(kept / 2) + 1).cast("int")))
-    return listed.where("prefix > 0").select("doc_id", F.explode(F.slice("shared", 1, F.col("prefix"))["value"])
-                                             .alias("value"))
+    rare = listed.where("prefix > 0").select("doc_id", F.slice("shared", 1, F.col("prefix"))["value"].alias("prefix"))
+    return rare.join(nodes.select("doc_id", "size", "sketch"), "doc_id")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the similarity."""
-    def with_both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = skew_join(pairs, table.select(F.col("doc_id").alias(side),
-                                                  *[F.col(c).alias(f"{c}_{side}") for c in columns]), [side])
-        return pairs
-
+def _likely(percent: int) -> Column:
+    """Whether two documents' sizes allow the similarity and the sketch of their union suggests it."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     estimate = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b")) / F.size(union)
-    likely = (with_both(pairs, nodes, ["size", "sketch"])
-              .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-              .where(estimate >= percent / 100 - ESTIMATE_MARGIN).select("a", "b"))
+    fitting = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return fitting & (estimate >= percent / 100 - ESTIMATE_MARGIN)
+
+
+def _side(table: DataFrame, side: str, *columns: str) -> DataFrame:
+    return table.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the similarity."""
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, _side(sets, side, "shingles"), [side])
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (with_both(likely, sets, ["shingles"])
-            .where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b"))
+    return pairs.where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)
+                       ).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -108,28 +111,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
                    .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
                    .withColumn("size", F.col("n_shingles")), "nodes")
     lists = stored(_rare_lists(nodes), "lists")
-    sets = stored(texts.join(broadcast_if_small(lists.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id",
-                             "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "sets")
+    sets = stored(texts.join(broadcast_if_small(lists.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
+                  .mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "sets")
 
     links = None
     placed = lists.withColumn("component", F.col("doc_id"))
     for pick in (F.min, F.max):
-        heads = placed.groupBy("value").agg(pick(F.struct("component", "doc_id")).alias("head"),
-                                            F.min("component").alias("first"), F.max("component").alias("last"))
-        met = (skew_join(placed, heads.where("first < last"), ["value"]).where("component <> head.component")
+        entries = placed.select("doc_id", "component", F.explode("prefix").alias("value"))
+        heads = entries.groupBy("value").agg(pick(F.struct("component", "doc_id")).alias("head"),
+                                             F.min("component").alias("first"), F.max("component").alias("last"))
+        met = (skew_join(entries, heads.where("first < last"), ["value"]).where("component <> head.component")
                .groupBy("doc_id").agg(F.min("head.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b"))
-        found = stored(_links(met, nodes, sets, percent), "links")
+        for side in ("a", "b"):
+            met = skew_join(met, _side(lists, side, "size", "sketch"), [side])
+        found = stored(_links(met.where(_likely(percent)).select("a", "b"), sets, percent), "links")
         links = found if links is None else links.union(found)
-        reached = components(links)
-        placed = stored(skew_join(lists, reached.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+        placed = stored(skew_join(lists, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
                         .withColumn("component", F.coalesce("component", "doc_id")), "placed")
 
-    split = placed.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    open_lists = skew_join(placed, split.where("first < last").select("value"), ["value"])
-    left, right = (open_lists.select("value", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}"))
-                   for x in ("a", "b"))
-    rest = left.join(right, "value").where("component_a < component_b").select("a", "b").distinct()
-    reached = components(links.union(_links(rest, nodes, sets, percent)))
+    entries = placed.withColumn("value", F.explode("prefix"))
+    split = entries.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    entries = skew_join(entries, split.where("first < last").select("value"), ["value"])
+    left, right = (_side(entries, x, "size", "sketch", "prefix", "component", "value") for x in ("a", "b"))
+    rest = left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("component_a") < F.col("component_b"))
+                     & (F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("value_a"))
+                     & _likely(percent)).select("a", "b")
+    reached = components(links.union(_links(rest, sets, percent)))
 
     groups = (nodes.select(*content, "doc_id").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select(*content, F.coalesce("component", "doc_id").alias("component_id")))

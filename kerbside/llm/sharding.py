@@ -13,8 +13,10 @@ and what reaches the Spark driver does not grow with the corpus.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +25,24 @@ from pyspark.sql.window import Window
 from kerbside.functions.joins import skew_join
 from kerbside.llm.tables import stored
 
-FIRST_BITS, STEP_BITS = 14, 8
+FIRST_BITS, STEP_BITS = 14, 4
 SLOT_BUCKETS = 256
 
 
-def _ranges(sizes: DataFrame, bits: int) -> list[tuple[int, int, int]]:
-    """First and last hash and total size of each hash range of 2^(64-bits) values, in order."""
+class HashRange(NamedTuple):
+    """Groups whose text hashes share their first ``bits`` bits."""
+
+    low: int
+    high: int
+    size: int
+    bits: int
+
+
+def _ranges(sizes: DataFrame, bits: int) -> list[HashRange]:
     rows = (sizes.groupBy(F.shiftright("text_hash", 64 - bits).alias("range"))
             .agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), F.sum("size").alias("size"))
             .collect())
-    return sorted((r.low, r.high, r.size) for r in rows)
+    return sorted(HashRange(r.low, r.high, r.size, bits) for r in rows)
 
 
 def fill(sums: list[int], capacity: int, round_up: bool = False) -> list[int]:
@@ -67,23 +77,20 @@ def shard_cuts(sizes: DataFrame, shards: int) -> list[int]:
     bits = FIRST_BITS
     ranges = _ranges(sizes, bits)
     while True:
-        sums = [0, *accumulate(size for _, _, size in ranges)]
+        sums = [0, *accumulate(r.size for r in ranges)]
         capacity = least_capacity(sums, shards)
-        coarse = max((size for low, high, size in ranges if low < high), default=0)
+        coarse = max((r.size for r in ranges if r.low < r.high), default=0)
         early, late = fill(sums, max(0, capacity - coarse)), fill(sums, capacity, round_up=True)
         late += [len(ranges)] * shards
         open_ranges = {k for a, b in zip(early[:shards], late, strict=False)
-                       for k in range(min(a, b), min(max(a, b) + 1, len(ranges))) if ranges[k][0] < ranges[k][1]}
+                       for k in range(min(a, b), min(max(a, b) + 1, len(ranges))) if ranges[k].low < ranges[k].high}
         if not open_ranges:
-            return [ranges[end - 1][1] for end in fill(sums, capacity)[:-1]]
+            return [ranges[end - 1].high for end in fill(sums, capacity)[:-1]]
         bits = min(64, bits + STEP_BITS)
-        runs: list[list[int]] = []
-        for k in sorted(open_ranges):
-            if runs and runs[-1][1] == k - 1:
-                runs[-1][1] = k
-            else:
-                runs.append([k, k])
-        near = reduce(lambda a, b: a | b, (F.col("text_hash").between(ranges[a][0], ranges[b][1]) for a, b in runs))
+        by_bits = defaultdict(list)
+        for k in open_ranges:
+            by_bits[ranges[k].bits].append(ranges[k].low >> (64 - ranges[k].bits))
+        near = reduce(lambda a, b: a | b, (F.shiftright("text_hash", 64 - n).isin(r) for n, r in by_bits.items()))
         ranges = sorted([r for k, r in enumerate(ranges) if k not in open_ranges] + _ranges(sizes.where(near), bits))
 
 

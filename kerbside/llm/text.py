@@ -1,6 +1,6 @@
 """Word and byte hashes of whole texts, computed per Arrow batch with numpy.
 
-Texts of a batch are handled as one byte array in slices of about a megabyte,
+Texts of a batch are handled as one byte array in slices of limited size,
 so memory stays bounded whatever the number of rows in a batch.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,7 +45,7 @@ class ByteHashes:
     """Hashes of any byte ranges of one array, from running sums."""
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
-        power, self.inverse = _powers(1 << max(20, len(data).bit_length()))
+        power, self.inverse = _powers(1 << max(19, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * power[: len(data)], out=self.sums[1:])
 
@@ -53,6 +53,13 @@ class ByteHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, so that what is made of each stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and text offsets of successive groups of texts; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
