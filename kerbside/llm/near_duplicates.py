@@ -6,8 +6,8 @@ inverted lists, the sketch of their union estimates the similarity, and the
 full sets decide.  Copies with equal sets are one node from the start.
 
 No list is expanded into all its pairs: its members first meet one
-representative, and only documents still in different components after that
-are compared with each other.  Lists are keyed by the rarest sketch values, so
+representative, the one with the fewest shingles of its own, and only
+documents still in different components after that are compared with each other.  Lists are keyed by the rarest sketch values, so
 a passage that many documents quote makes no long list.
 """
 
@@ -73,6 +73,20 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
     return rare.join(nodes.select("doc_id", "size", "sketch"), "doc_id")
 
 
+def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The documents that can have a link, with ``own_share``: their share of shingles that no other one has.
+
+    An edit gives a copy shingles of its own.  Where these are more than the
+    similarity leaves room for, no other document is similar enough.
+    """
+    shingles = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("s"))
+    own = (shingles.groupBy("s").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "size")).alias("user"))
+           .where("uses = 1").groupBy("user.doc_id", "user.size").agg(F.count("*").alias("own")))
+    share = F.coalesce("own", F.lit(0)) / F.col("size")
+    return (lists.join(own, ["doc_id", "size"], "left").withColumn("own_share", share)
+            .where(100 * (F.col("size") - F.coalesce("own", F.lit(0))) >= percent * F.col("size")).drop("own"))
+
+
 def _likely(percent: int) -> Column:
     """Whether two documents' sizes allow the similarity and the sketch of their union suggests it."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
@@ -114,14 +128,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     sets = stored(texts.join(broadcast_if_small(lists.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
                   .mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "sets")
 
+    lists = stored(_linkable(lists, sets, percent), "linkable")
+
     links = None
     placed = lists.withColumn("component", F.col("doc_id"))
-    for pick in (F.min, F.max):
-        entries = placed.select("doc_id", "component", F.explode("prefix").alias("value"))
-        heads = entries.groupBy("value").agg(pick(F.struct("component", "doc_id")).alias("head"),
+    for order in ("own_share", "component"):
+        entries = placed.select("doc_id", "component", "own_share", F.explode("prefix").alias("value"))
+        heads = entries.groupBy("value").agg(F.min(F.struct(F.col(order).alias("rank"), "doc_id", "component")).alias("head"),
                                              F.min("component").alias("first"), F.max("component").alias("last"))
         met = (skew_join(entries, heads.where("first < last"), ["value"]).where("component <> head.component")
-               .groupBy("doc_id").agg(F.min("head.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b"))
+               .groupBy("doc_id").agg(F.min("head").alias("head")).select(F.col("doc_id").alias("a"), "head.doc_id")
+               .withColumnRenamed("doc_id", "b"))
         for side in ("a", "b"):
             met = skew_join(met, _side(lists, side, "size", "sketch"), [side])
         found = stored(_links(met.where(_likely(percent)).select("a", "b"), sets, percent), "links")
