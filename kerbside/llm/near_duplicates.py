@@ -74,7 +74,7 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
 
 
 def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The documents that can have a link, with ``own_share``: their share of shingles that no other one has.
+    """The documents that can have a link, with ``own``: how many of their shingles no other one has.
 
     An edit gives a copy shingles of its own.  Where these are more than the
     similarity leaves room for, no other document is similar enough.
@@ -82,16 +82,18 @@ def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("s"))
     own = (shingles.groupBy("s").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "size")).alias("user"))
            .where("uses = 1").groupBy("user.doc_id", "user.size").agg(F.count("*").alias("own")))
-    share = F.coalesce("own", F.lit(0)) / F.col("size")
-    return (lists.join(own, ["doc_id", "size"], "left").withColumn("own_share", share)
-            .where(100 * (F.col("size") - F.coalesce("own", F.lit(0))) >= percent * F.col("size")).drop("own"))
+    return (lists.join(own, ["doc_id", "size"], "left").withColumn("own", F.coalesce("own", F.lit(0)))
+            .withColumn("own_share", F.col("own") / F.col("size"))
+            .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")))
 
 
 def _likely(percent: int) -> Column:
-    """Whether two documents' sizes allow the similarity and the sketch of their union suggests it."""
+    """Whether two documents' sizes and own shingles allow the similarity and their union's sketch suggests it."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     estimate = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b")) / F.size(union)
     fitting = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    common = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
+    fitting &= 100 * common >= percent * (common + F.col("own_a") + F.col("own_b"))
     return fitting & (estimate >= percent / 100 - ESTIMATE_MARGIN)
 
 
@@ -140,7 +142,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
                .groupBy("doc_id").agg(F.min("head").alias("head")).select(F.col("doc_id").alias("a"), "head.doc_id")
                .withColumnRenamed("doc_id", "b"))
         for side in ("a", "b"):
-            met = skew_join(met, _side(lists, side, "size", "sketch"), [side])
+            met = skew_join(met, _side(lists, side, "size", "own", "sketch"), [side])
         found = stored(_links(met.where(_likely(percent)).select("a", "b"), sets, percent), "links")
         links = found if links is None else links.union(found)
         placed = stored(skew_join(lists, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
@@ -149,7 +151,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     entries = placed.withColumn("value", F.explode("prefix"))
     split = entries.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
     entries = skew_join(entries, split.where("first < last").select("value"), ["value"])
-    left, right = (_side(entries, x, "size", "sketch", "prefix", "component", "value") for x in ("a", "b"))
+    left, right = (_side(entries, x, "size", "own", "sketch", "prefix", "component", "value") for x in ("a", "b"))
     rest = left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("component_a") < F.col("component_b"))
                      & (F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("value_a"))
                      & _likely(percent)).select("a", "b")
