@@ -26,8 +26,8 @@ from kerbside.llm.tables import components, stored
 from kerbside.llm.text import mixed, pieces, shingle_sets
 
 SKETCH_SIZE = 32
-# True similarities of 0.8 and more lie above this estimate from 32 values but for one pair in a million.
-ESTIMATE_MARGIN = 0.35
+# Similarities are estimated from more values, five standard errors below the limit.
+ESTIMATE_SIZE, ESTIMATE_MARGIN = 128, 0.17
 BROADCAST_ROWS = 1_000_000
 
 
@@ -58,7 +58,7 @@ def _full_sets(width: int):
 
 
 def _rare_lists(nodes: DataFrame) -> DataFrame:
-    """``doc_id, size, sketch, prefix``: each document's rarest sketch values, where others share them.
+    """``doc_id, size, prefix``: each document's rarest sketch values, where others share them.
 
     Similar documents share at least half of their sketches, so they share a
     value among any half plus one: the rarest ones, whose lists are short.
@@ -69,8 +69,8 @@ def _rare_lists(nodes: DataFrame) -> DataFrame:
     listed = (skew_join(values, shared, ["value"]).groupBy("doc_id", "size")
               .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("shared"))
               .withColumn("prefix", (F.size("shared") - F.ceil(kept / 2) + 1).cast("int")))
-    rare = listed.where("prefix > 0").select("doc_id", F.slice("shared", 1, F.col("prefix"))["value"].alias("prefix"))
-    return rare.join(nodes.select("doc_id", "size", "sketch"), "doc_id")
+    return listed.where("prefix > 0").select(
+        "doc_id", "size", F.slice("shared", 1, F.col("prefix"))["value"].alias("prefix"))
 
 
 def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -82,19 +82,25 @@ def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("s"))
     own = (shingles.groupBy("s").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "size")).alias("user"))
            .where("uses = 1").groupBy("user.doc_id", "user.size").agg(F.count("*").alias("own")))
-    return (lists.join(own, ["doc_id", "size"], "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    wide = sets.select("doc_id", F.size("shingles").cast("long").alias("size"),
+                       F.slice("shingles", 1, ESTIMATE_SIZE).alias("sketch")).dropDuplicates(["doc_id", "size"])
+    return (lists.join(wide, ["doc_id", "size"]).join(own, ["doc_id", "size"], "left").withColumn("own", F.coalesce("own", F.lit(0)))
             .withColumn("own_share", F.col("own") / F.col("size"))
             .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")))
 
 
+def _possible(percent: int) -> Column:
+    """Whether two documents' sizes and own shingles leave room for the similarity."""
+    common = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & (100 * common >= percent * (common + F.col("own_a") + F.col("own_b"))))
+
+
 def _likely(percent: int) -> Column:
-    """Whether two documents' sizes and own shingles allow the similarity and their union's sketch suggests it."""
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
+    """Whether the sketch of two documents' union suggests the similarity."""
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, ESTIMATE_SIZE)
     estimate = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b")) / F.size(union)
-    fitting = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    common = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
-    fitting &= 100 * common >= percent * (common + F.col("own_a") + F.col("own_b"))
-    return fitting & (estimate >= percent / 100 - ESTIMATE_MARGIN)
+    return estimate >= percent / 100 - ESTIMATE_MARGIN
 
 
 def _side(table: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -143,7 +149,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
                .withColumnRenamed("doc_id", "b"))
         for side in ("a", "b"):
             met = skew_join(met, _side(lists, side, "size", "own", "sketch"), [side])
-        found = stored(_links(met.where(_likely(percent)).select("a", "b"), sets, percent), "links")
+        found = stored(_links(met.where(_possible(percent) & _likely(percent)).select("a", "b"), sets, percent), "links")
         links = found if links is None else links.union(found)
         placed = stored(skew_join(lists, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
                         .withColumn("component", F.coalesce("component", "doc_id")), "placed")
@@ -153,7 +159,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     entries = skew_join(entries, split.where("first < last").select("value"), ["value"])
     left, right = (_side(entries, x, "size", "own", "sketch", "prefix", "component", "value") for x in ("a", "b"))
     rest = left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("component_a") < F.col("component_b"))
-                     & (F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("value_a"))
+                     & _possible(percent) & (F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("value_a"))
                      & _likely(percent)).select("a", "b")
     reached = components(links.union(_links(rest, sets, percent)))
 
