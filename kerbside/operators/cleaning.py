@@ -18,18 +18,22 @@ from ..functions.text import blank_to_null, strict_date, trim_strings
 from ..sources.extracts import Extracts
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str, coarser: list[str] | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order_col: str, coarser: list[str] | None = None,
+                   break_ties: bool = True) -> DataFrame:
     """Keep one row per ``key``: the latest ``order_col``.
 
     Ties on ``order_col`` are broken by the remaining columns, so the pick is
-    deterministic and re-cleaning gives the same row.  ``row_number() == 1``
+    deterministic and re-cleaning gives the same row.  Where rows with equal
+    key and ``order_col`` are repeated deliveries, identical in all columns,
+    pass ``break_ties=False``: then the reduction reads only these two columns
+    besides those that the job uses.  ``row_number() == 1``
     is planned with a map-side group limit, so a key with many versions is
     cut down before the shuffle.  ``coarser`` names columns that are
     functions of the key (a storage bucket, say); adding them to the window
     lets an existing partitioning on them serve it without another shuffle.
     """
     coarser = list(coarser or [])
-    others = [c for c in df.columns if c not in (key, order_col, *coarser)]
+    others = [c for c in df.columns if c not in (key, order_col, *coarser)] if break_ties else []
     order = [F.col(order_col).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
     w = Window.partitionBy(*coarser, key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
@@ -75,7 +79,7 @@ def clean_inspections(inspections: DataFrame) -> DataFrame:
     df = df.withColumn("inspection_date", strict_date("inspection_date")).withColumn(
         "condition_score", clean_score("condition_score")
     )
-    return latest_per_key(df, "inspection_id", "exported_at")
+    return latest_per_key(df, "inspection_id", "exported_at", break_ties=False)
 
 
 def clean_work_orders(work_orders: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def clean_work_orders(work_orders: DataFrame) -> DataFrame:
         "defect_category",
         "exported_at",
     )
-    return latest_per_key(df, "work_order_id", "exported_at")
+    return latest_per_key(df, "work_order_id", "exported_at", break_ties=False)
 
 
 def clean_costs(cost_ledger: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def clean_costs(cost_ledger: DataFrame) -> DataFrame:
         "fiscal_year",
         "exported_at",
     )
-    return latest_per_key(df, "cost_id", "exported_at")
+    return latest_per_key(df, "cost_id", "exported_at", break_ties=False)
 
 
 def clean_exposure(exposure: DataFrame) -> DataFrame:

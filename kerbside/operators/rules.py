@@ -117,7 +117,8 @@ def work_cost_estimate(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE
     """Estimated cost of each cleaned order of a registered asset.
 
     ``(hours x rate + material_base x multiplier) x uplift``, rounded to
-    cents; NULL when hours are missing or a type is outside the lookups.
+    cents; NULL when hours are missing or the maintenance type is unknown.  An
+    asset type without an uplift of its own has none.
     """
     rows = clean.work_orders.select("work_order_id", "asset_id", "maintenance_type", "labor_hours").join(
         clean.assets.select("asset_id", "asset_type"), "asset_id", "inner"
@@ -126,12 +127,11 @@ def work_cost_estimate(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE
     needed = t.isin(R.WORK_CONTRACTOR_TYPES) | (h > F.lit(R.WORK_CONTRACTOR_HOURS))
     rate = F.when(needed, F.lit(R.WORK_RATE_CONTRACTOR)).otherwise(F.lit(R.WORK_RATE_IN_HOUSE))
     multiplier = R.lookup(m, {k: str(v) for k, v in R.WORK_MATERIAL_MULTIPLIER.items()}).cast("decimal(6,2)")
-    known_type = t.isin(list(R.MODEL_TYPE_PENALTY))
     uplift = (
         F.when(t == "Bridge", F.lit("1.55"))
         .when(t == "Community Building", F.lit("1.35"))
         .when((t == "Drainage Line") & m.isin(R.WORK_DRAINAGE_HEAVY_TYPES), F.lit("1.25"))
-        .when(known_type, F.lit("1"))
+        .otherwise(F.lit("1"))
         .cast("decimal(6,2)")
     )
     material = F.lit(str(material_base)).cast("decimal(12,2)")

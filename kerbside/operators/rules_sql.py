@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from ..functions.sql_text import half_up, strict_date
 from .cleaning_sql import with_clean
-from .rollups_sql import AS_OF, with_rollups
 
 RULE_CTES = """
 fiscal_year_label AS (
@@ -223,27 +222,6 @@ def _modelled(install: str, at: str, life: str, t: str, z: str, c: str) -> str:
     return f"CASE WHEN {raw} IS NOT NULL THEN least(greatest({rounded}, 1.0), 5.0) END"
 
 
-MODELLED_CONDITION_SQL = with_rollups(
-    f"""
-SELECT asset_id, latest_condition_score,
-       {_modelled('install_date', AS_OF, 'expected_life_years', 'asset_type', 'flood_risk_zone', 'criticality')} AS expected_score
-FROM asset_base
-"""
-)
-
-MAINTENANCE_OUTLOOK_SQL = with_rollups(
-    """
-SELECT asset_id, latest_condition_score,
-       CASE asset_type WHEN 'Road Segment' THEN 1.30 WHEN 'Footpath' THEN 0.95 WHEN 'Drainage Line' THEN 1.15
-            WHEN 'Bridge' THEN 1.45 WHEN 'Park Facility' THEN 0.85 WHEN 'Community Building' THEN 1.10 END::DOUBLE
-         + CASE WHEN latest_condition_score IS NOT NULL
-                THEN greatest(0.0, (3.4 - latest_condition_score::DOUBLE) * 0.55) END AS workload_factor,
-       CASE WHEN latest_condition_score IS NOT NULL
-            THEN least(greatest(0.22 + (3.0 - latest_condition_score::DOUBLE) * 0.18, 0.18), 0.78) END AS reactive_probability
-FROM asset_base
-"""
-)
-
 CONDITION_FORECAST_SQL = with_clean(
     f"""
 SELECT a.asset_id, y.year_end,
@@ -267,8 +245,7 @@ estimates AS (
                  * CASE WHEN a.asset_type = 'Bridge' THEN 1.55
                         WHEN a.asset_type = 'Community Building' THEN 1.35
                         WHEN a.asset_type = 'Drainage Line' AND w.maintenance_type IN ('Emergency Repair', 'Minor Renewal') THEN 1.25
-                        WHEN a.asset_type IN ('Road Segment', 'Footpath', 'Drainage Line', 'Bridge', 'Park Facility',
-                                              'Community Building') THEN 1 END, 2)::DECIMAL(18,2) AS estimated_cost_aud
+                        ELSE 1 END, 2)::DECIMAL(18,2) AS estimated_cost_aud
     FROM clean_work_orders w JOIN clean_assets a ON a.asset_id = w.asset_id
 )
 """
@@ -308,17 +285,3 @@ FROM (
     _ESTIMATE_CTES,
 )
 
-RENEWAL_CANDIDATES_SQL = with_rollups(
-    """
-SELECT asset_id, latest_condition_score, criticality, likelihood,
-       round(0.22 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_low_aud,
-       round(0.40 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_mid_aud,
-       round(0.58 * replacement_value_aud, 2)::DECIMAL(18,2) AS estimate_high_aud,
-       'Capital Planned' AS cost_type, 'Renewal Program' AS funding_source
-FROM (
-    SELECT *, CASE WHEN latest_condition_score <= 2.2 THEN 1.0
-                   WHEN criticality = 'Critical' AND latest_condition_score <= 2.6 THEN 0.55 END::DOUBLE AS likelihood
-    FROM asset_base WHERE latest_condition_score IS NOT NULL
-) WHERE likelihood IS NOT NULL
-"""
-)

@@ -130,14 +130,13 @@ def rolling_12m_spend(clean: Clean, first_month: str = "2021-01", last_month: st
     )
     per_type = (
         per_asset.join(clean.assets.select("asset_id", "asset_type"), "asset_id", "inner")
-        .where(F.col("m") <= last_idx)
         .groupBy("asset_type", "m")
         .agg(F.sum("amount").alias("amount"))
     )
     grid = per_type.select("asset_type").distinct().select(
         "asset_type", F.explode(F.sequence(F.lit(first_idx), F.lit(last_idx))).alias("m")
     ).withColumn("amount", F.lit(0).cast("decimal(38,2)"))
-    filled = per_type.where(F.col("m") >= first_idx - 11).unionByName(grid).groupBy("asset_type", "m").agg(
+    filled = per_type.where(F.col("m").between(first_idx - 11, last_idx)).unionByName(grid).groupBy("asset_type", "m").agg(
         F.sum("amount").alias("amount")
     )
     w = Window.partitionBy("asset_type").orderBy("m").rangeBetween(-11, 0)
@@ -172,10 +171,12 @@ def condition_change(trend: DataFrame, start_year: int = 2022, end_year: int = 2
     both = trend.where(F.col("inspection_year").isin(years)).groupBy("asset_type").agg(
         F.max(F.when(F.col("inspection_year") == years[0], F.col("avg_condition_score"))).alias("start_avg"),
         F.max(F.when(F.col("inspection_year") == years[1], F.col("avg_condition_score"))).alias("end_avg"),
+        F.count_distinct("inspection_year").alias("years"),
     )
     change = (F.col("end_avg").cast("decimal(20,2)") - F.col("start_avg").cast("decimal(20,2)")).cast("double")
     return (
-        both.where(F.col("start_avg").isNotNull() & F.col("end_avg").isNotNull())
+        both.where("years = 2")
+        .drop("years")
         .withColumn("change", change)
         .orderBy("change", "asset_type")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..functions.sql_text import half_up
-from .reports_sql import ANNUAL_CONDITION_TREND_SQL, ASSET_TYPE_SUMMARY_SQL, MONTHLY_MAINTENANCE_TREND_SQL
+from .reports_sql import ANNUAL_CONDITION_TREND_SQL, MONTHLY_MAINTENANCE_TREND_SQL
 from .rollups_sql import AS_OF, with_rollups
 from .rules_sql import with_rules
 
@@ -16,16 +16,6 @@ GROUP BY ALL
 """
 )
 
-SPEND_CUBE_SQL = with_rollups(
-    """
-SELECT suburb, asset_type, all_suburbs, all_types, base_rows, total_cost_aud FROM (
-    SELECT suburb, asset_type, grouping(suburb) = 1 AS all_suburbs, grouping(asset_type) = 1 AS all_types,
-           count(*)::BIGINT AS base_rows, COALESCE(sum(total_cost_aud), 0)::DECIMAL(38,2) AS total_cost_aud
-    FROM asset_base
-    GROUP BY GROUPING SETS ((suburb, asset_type), (suburb), (asset_type), ())
-)
-"""
-)
 
 ANNUAL_CONDITION_SNAPSHOT_SQL = with_rollups(
     f"""
@@ -125,15 +115,6 @@ WHERE s.inspection_year = '2022' AND e.inspection_year = '2025'
 ORDER BY change ASC, s.asset_type ASC NULLS FIRST
 """
 
-BACKLOG_VS_CAPITAL_SQL = f"""
-WITH t AS ({ASSET_TYPE_SUMMARY_SQL})
-SELECT asset_type, poor_critical_assets, capital_pipeline_aud,
-       rank() OVER (ORDER BY poor_critical_assets DESC)::INTEGER AS poor_rank,
-       rank() OVER (ORDER BY capital_pipeline_aud DESC)::INTEGER AS pipeline_rank,
-       CASE WHEN asset_type IN ('Bridge', 'Community Building') THEN 'High-value capital program'
-            ELSE 'Service backlog program' END AS program
-FROM t
-"""
 
 REACTIVE_SHARE_ALERTS_SQL = f"""
 WITH t AS ({MONTHLY_MAINTENANCE_TREND_SQL})

@@ -13,13 +13,12 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.functions.sql_text import strict_date
 from kerbside.plans.forecast import reactive_labels
-from kerbside.plans.renewal import _projected, running_total
+from kerbside.plans.renewal import renewal_program_schedule, running_total
 
 from .compare import duck_rows
 
@@ -76,38 +75,31 @@ def schedule(spark, mid_dir):
 
 
 def test_schedule_budget_and_ranks(schedule):
-    assert not schedule.empty
     assert schedule["asset_id"].is_unique
-    for _, year in schedule.groupby("year"):
+    funded = schedule[schedule["status"] == "funded"]
+    assert not funded.empty
+    for _, year in funded.groupby("year"):
         year = year.sort_values("rank")
         assert list(year["rank"]) == list(range(1, len(year) + 1))
-        assert (year["cumulative_cost_aud"] <= year["annual_budget_aud"]).all()
+        assert (year["cumulative_cost_aud"] <= year["available_budget_aud"]).all()
         assert (year["renewal_cost_aud"].cumsum() == year["cumulative_cost_aud"]).all()
         assert year["priority_score"].is_monotonic_decreasing
 
 
-def test_schedule_funds_a_priority_prefix(spark, mid_dir, schedule):
-    """Each year's first unfunded asset (by priority) would have exceeded the budget."""
-    base = jobs.base(spark, mid_dir).where(
-        F.col("latest_condition_score").isNotNull() & (F.col("replacement_value_aud") > 0)
-    )
-    funded_before: set[str] = set()
-    for year, funded in schedule.groupby("year"):
-        pool = base.where(~F.col("asset_id").isin(list(funded_before))) if funded_before else base
-        scored = _projected(pool, int(year)).where(F.col("priority_score").isNotNull())
-        w = Window.partitionBy("asset_id").orderBy(
-            F.col("priority_score").desc(), F.col("flood_risk_zone").asc_nulls_last()
-        )
-        worst = scored.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-        order = worst.orderBy(F.col("priority_score").desc(), F.col("asset_id").asc()).select(
-            "asset_id", "replacement_value_aud"
-        ).toPandas()
-        n = len(funded)
-        assert list(order["asset_id"][:n]) == list(funded.sort_values("rank")["asset_id"])
-        if n < len(order):
-            budget = funded["annual_budget_aud"].iloc[0]
-            assert funded["renewal_cost_aud"].sum() + order["replacement_value_aud"].iloc[n] > budget
-        funded_before |= set(funded["asset_id"])
+def test_a_dear_asset_does_not_stall_the_schedule(spark):
+    """Made-up assets: the worst one costs more than two years' budget, the others fit in."""
+    rows = [("DEAR", 1.0, 250.0), ("A", 2.0, 60.0), ("B", 2.5, 60.0), ("C", 3.0, 60.0), ("HUGE", 1.0, 9000.0),
+            ("UNSCORED", None, 10.0)]
+    base = spark.createDataFrame(rows, "asset_id string, latest_condition_score double, value double").selectExpr(
+        "asset_id", "'Bridge' as asset_type", "'High' as criticality", "'Low' as flood_risk_zone",
+        "date'2000-01-01' as install_date", "50 as expected_life_years",
+        "cast(value as decimal(18,2)) as replacement_value_aud", "latest_condition_score",
+        "date'2025-01-01' as latest_inspection_date", "cast(0 as decimal(38,2)) as reactive_cost_24m_aud")
+    got = {r.asset_id: (r.year, r.status) for r in renewal_program_schedule(
+        spark, base, years=6, annual_budget_aud=100.0).collect()}
+    assert got["A"] == (2026, "funded") and got["B"] == (2027, "funded")
+    assert got["DEAR"][1] == "funded" and got["C"][1] == "funded"
+    assert got["HUGE"] == (None, "unfunded") and got["UNSCORED"] == (None, "not scored")
 
 
 def test_next_within_key_splits_a_hot_key(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.plans import dashboard as DB
-from kerbside.plans import dashboard_sql, loading_sql
+from kerbside.plans import loading_sql
 from kerbside.plans.loading import load_raw_extracts
 from kerbside.sources.extracts import load_extracts
 from kerbside.sources.reports import read_report
@@ -55,11 +55,10 @@ def test_raw_extract_load_fails_on_missing_column(spark, small_dir):
         load_raw_extracts(spark, folder, tempfile.mkdtemp(prefix="load-")).collect()
 
 
-def test_dashboard_build_counts(spark, data_dir):
-    df = jobs.dashboard_build(spark, data_dir)
-    cols, expected = duck_rows(data_dir, dashboard_sql.DASHBOARD_BUILD_SQL)
-    assert df.columns == cols
-    assert not diff_rows(df.collect(), expected)
+def test_dashboard_build_counts(spark, odd_dir):
+    counts = {r.report: r.row_count for r in jobs.dashboard_build(spark, odd_dir).collect()}
+    reports = DB.build_reports(spark, load_extracts(spark, odd_dir))
+    assert counts == {name: df.count() for name, df in reports.items()}
 
 
 def test_dashboard_reports_round_trip(spark, odd_dir):

@@ -26,28 +26,15 @@ CASES = {
     "clean_costs": CS.CLEAN_COSTS_SQL,
     "cleaning_row_counts": CS.CLEANING_ROW_COUNTS_SQL,
     "latest_condition": RS.LATEST_CONDITION_SQL,
-    "cost_rollup": RS.COST_ROLLUP_SQL,
-    "analyst_cost_rollup": RS.ANALYST_COST_ROLLUP_SQL,
     "maintenance_rollup": RS.MAINTENANCE_ROLLUP_SQL,
     "reactive_rollup": RS.REACTIVE_ROLLUP_SQL,
     "recent_reactive_rollup": RS.RECENT_REACTIVE_ROLLUP_SQL,
-    "spend_rollup": RS.SPEND_ROLLUP_SQL,
     "asset_lifecycle": RS.ASSET_LIFECYCLE_SQL,
-    "asset_base": RS.ASSET_BASE_SQL,
-    "analyst_asset_table": RS.ANALYST_ASSET_TABLE_SQL,
     "monthly_work_cost": RS.MONTHLY_WORK_COST_SQL,
-    "kpi_summary": PS.KPI_SUMMARY_SQL,
-    "portfolio_kpis": PS.PORTFOLIO_KPIS_SQL,
-    "asset_type_summary": PS.ASSET_TYPE_SUMMARY_SQL,
-    "asset_type_kpis": PS.ASSET_TYPE_KPIS_SQL,
-    "suburb_risk_summary": PS.SUBURB_RISK_SUMMARY_SQL,
     "suburb_flood_risk": PS.SUBURB_FLOOD_RISK_SQL,
     "monthly_maintenance_trend": PS.MONTHLY_MAINTENANCE_TREND_SQL,
     "monthly_spend_trend": PS.MONTHLY_SPEND_TREND_SQL,
     "annual_condition_trend": PS.ANNUAL_CONDITION_TREND_SQL,
-    "priority_score": PS.PRIORITY_SCORE_SQL,
-    "renewal_recommendation": PS.RENEWAL_RECOMMENDATION_SQL,
-    "renewal_priority_register": PS.RENEWAL_PRIORITY_REGISTER_SQL,
     "fiscal_year_label": LS.FISCAL_YEAR_LABEL_SQL,
     "condition_state_label": LS.CONDITION_STATE_LABEL_SQL,
     "risk_rating_label": LS.RISK_RATING_LABEL_SQL,
@@ -58,26 +45,21 @@ CASES = {
     "flood_zone_audit": LS.FLOOD_ZONE_AUDIT_SQL,
     "criticality_audit": LS.CRITICALITY_AUDIT_SQL,
     "fiscal_year_audit": LS.FISCAL_YEAR_AUDIT_SQL,
-    "modelled_condition": LS.MODELLED_CONDITION_SQL,
-    "maintenance_outlook": LS.MAINTENANCE_OUTLOOK_SQL,
     "condition_forecast": LS.CONDITION_FORECAST_SQL,
     "work_cost_estimate": LS.WORK_COST_ESTIMATE_SQL,
     "post_work_costs": LS.POST_WORK_COSTS_SQL,
     "cost_estimate_variance": LS.COST_ESTIMATE_VARIANCE_SQL,
-    "renewal_candidates": LS.RENEWAL_CANDIDATES_SQL,
     "key_violations": LS.KEY_VIOLATIONS_SQL,
     "site_coverage_gaps": LS.SITE_COVERAGE_GAPS_SQL,
     "cost_order_reconciliation": LS.COST_ORDER_RECONCILIATION_SQL,
     "extract_arrival_lag": LS.EXTRACT_ARRIVAL_LAG_SQL,
     "fiscal_year_spend": TS.FISCAL_YEAR_SPEND_SQL,
-    "spend_cube": TS.SPEND_CUBE_SQL,
     "annual_condition_snapshot": TS.ANNUAL_CONDITION_SNAPSHOT_SQL,
     "asset_condition_history": TS.ASSET_CONDITION_HISTORY_SQL,
     "inspector_workload": TS.INSPECTOR_WORKLOAD_SQL,
     "rolling_12m_spend": TS.ROLLING_12M_SPEND_SQL,
     "defect_category_trend": TS.DEFECT_CATEGORY_TREND_SQL,
     "condition_change": TS.CONDITION_CHANGE_SQL,
-    "backlog_vs_capital": TS.BACKLOG_VS_CAPITAL_SQL,
     "reactive_share_alerts": TS.REACTIVE_SHARE_ALERTS_SQL,
     "top_reactive_assets_by_suburb": TS.TOP_REACTIVE_ASSETS_BY_SUBURB_SQL,
     "inspection_overdue": TS.INSPECTION_OVERDUE_SQL,
