@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import with_leaks
 from kerbside.llm.language import identify, train
+from kerbside.llm.line_dedup import repeated_lines
 from kerbside.llm.mixing import mix_sources
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality import quality_filter
@@ -77,3 +78,14 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents quote, whole or slightly edited."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return with_leaks(docs, _table(spark, data_dir, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with words of every document, and the numbers of those that repeat an earlier line."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_lines(docs).groupBy("doc_id").agg(
+        F.count("*").alias("n_lines"), F.count_if("removed").alias("n_removed"),
+        F.array_sort(F.collect_list(F.when(F.col("removed"), F.col("line_no")))).alias("removed_lines"))
+    return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
