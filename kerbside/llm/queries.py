@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.joins import skew_join
 from kerbside.llm.decontamination import with_leaks
 from kerbside.llm.language import identify, train
 from kerbside.llm.line_dedup import repeated_lines
@@ -14,6 +15,7 @@ from kerbside.llm.mixing import mix_sources
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality import quality_filter
 from kerbside.llm.sharding import shard_documents
+from kerbside.llm.substrings import repeated_strings
 from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.llm.url_rules import SITE_RULES, WORD_RULES, filter_urls
 from kerbside.session import work_dir
@@ -89,3 +91,16 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when long repeated byte strings go, and a checksum of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("whole"))
+    cut = repeated_strings(docs).select("text_hash", "n_removed", "n_spans", F.sha2("kept", 256).alias("rest"))
+    none = F.lit(0).cast("long")
+    return skew_join(sized, cut, ["text_hash"], "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none)
+        .alias("n_spans"), F.coalesce("rest", "whole").alias("kept_sha256"))
