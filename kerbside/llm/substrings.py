@@ -128,7 +128,8 @@ def _repeated(bucket: pa.Table) -> pa.Table:
              for x, p in zip(bucket.column("twice"), parts, strict=True)]
     ordered = np.sort(np.concatenate(parts))
     several = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    found = [p[t | np.isin(p, several)].tobytes() for p, t in zip(parts, twice, strict=True)]
+    several = np.append(several, np.uint64(0))  # the search may end past the last one
+    found = [p[t | (several[np.searchsorted(several[:-1], p)] == p)].tobytes() for p, t in zip(parts, twice, strict=True)]
     return pa.table({"page": bucket.column("page"), "names": pa.array(found, pa.binary())})
 
 
