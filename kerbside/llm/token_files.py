@@ -13,6 +13,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kerbside.llm.text import pieces
+
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is fitted on about this many documents, at most SAMPLE_IDS ids of each.
 SAMPLE_DOCS, SAMPLE_IDS = 1000, 4000
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 _BLOCKS = ("part int, block int, first_id long, last_id long, dictionary string, doc_ids array<long>, "
            "offsets array<long>, n_tokens array<long>, frames binary")
@@ -54,13 +57,19 @@ class WordEncoder:
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = list(set(words) - self.known.keys())
+            new = [w for w in set(words) if w not in self.known]
             found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
             for word, e in zip(new, found, strict=True):
                 self.known[word] = np.array(e.ids, self.dtype).tobytes()
             return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(tokenizer_file)
+
+
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -72,8 +81,8 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
 
 def _encoded_sample(tokenizer_file: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        for batch in batches:
+        encoder = shared_encoder(tokenizer_file)
+        for batch in pieces(batches):
             found = [encoder.encode(t)[: SAMPLE_IDS * np.dtype(encoder.dtype).itemsize] for t in _texts(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
     return rows
@@ -94,7 +103,7 @@ def _blocks(tokenizer_file: str, end_id: int, dictionary: bytes):
     name = hashlib.sha256(dictionary).hexdigest()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         shared = zstandard.ZstdCompressionDict(dictionary)
         shared.precompute_compress(level=3)
         compressor = zstandard.ZstdCompressor(dict_data=shared)
@@ -109,7 +118,7 @@ def _blocks(tokenizer_file: str, end_id: int, dictionary: bytes):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)],
                                               [c.split()[0] for c in _BLOCKS.split(", ")])
 
-        for batch in batches:
+        for batch in pieces(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1)), strict=True):
                 raw = encoder.encode(text) + end
                 frames.append(compressor.compress(raw))
