@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,17 +30,21 @@ DICTIONARY_BYTES = 64 << 10
 # The dictionary is fitted on about this many documents, at most SAMPLE_IDS ids of each.
 SAMPLE_DOCS, SAMPLE_IDS = 1000, 4000
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 _BLOCKS = ("part int, block int, first_id long, last_id long, dictionary string, doc_ids array<long>, "
            "offsets array<long>, n_tokens array<long>, frames binary")
 
 
+_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+
+
 class WordEncoder:
     """Ids of texts as little-endian bytes, each distinct word encoded once.
 
-    White space always separates tokens here, so a text's ids are those of its
-    words in a row.  The cache starts anew when it is full.
+    White space always separates tokens here, and case does not matter, so a
+    text's ids are those of its lower-case words in a row, a closing comma or
+    full stop being a word of its own.  The cache starts anew when it is full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,13 +56,15 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
+        if b"<|" not in text:  # special tokens are spelled in one case
+            text = _CLOSING.sub(rb" \1", text.lower())
         words = text.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
+            new = list(set(words).difference(self.known))
             found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
             for word, e in zip(new, found, strict=True):
                 self.known[word] = np.array(e.ids, self.dtype).tobytes()
