@@ -20,17 +20,27 @@ from kerbside.llm.tables import stored
 from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.session import work_dir
 
+BATCH_ROWS = 1000
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Whole texts go to Python workers in batches of limited size, so that their memory stays small."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a known language; a missing label is filled with the predicted language."""
+    _limit_batches(spark)
     return identify(docs, train(docs)).where("not rejected").withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of those that share an id."""
+    _limit_batches(spark)
     judged = stored(near_duplicates(docs), "judged").where("doc_id is not null")
     rows = judged.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     others = broadcast_if_small(rows.where("not kept or n > 1").select("doc_id"), BROADCAST_ROWS)
@@ -41,6 +51,7 @@ def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
+    _limit_batches(spark)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return with_leaks(docs, benchmark).where("size(leaks) = 0").select(*COLUMNS)
 
@@ -52,6 +63,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the token files."""
+    _limit_batches(spark)
     path = work_dir(spark, "token-files")
     write_token_files(docs, path, tokenizer_file(), END_ID)
     return read_token_files(spark, path, with_ids=False)
