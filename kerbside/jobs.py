@@ -347,3 +347,8 @@ def reactive_work_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_program_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return RN.renewal_program_schedule(spark, base(spark, data_dir), settings=DEFAULT)
+
+
+def inspection_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between inspections per asset type, to set inspection cycles."""
+    return TR.inspection_interval_stats(clean(spark, data_dir))

@@ -297,3 +297,20 @@ def maintenance_spend_ratio(clean: Clean, settings: Settings = DEFAULT) -> DataF
         "replacement_value_aud",
         half_up_ratio(F.col("maintenance_spend_aud") * 100, F.col("replacement_value_aud"), 2).alias("spend_pct"),
     )
+
+
+def inspection_interval_stats(clean: Clean) -> DataFrame:
+    """Per asset type: median and 90th percentile of days between an asset's successive inspection days.
+
+    Inspections of one day are one visit, so a monitored asset has no more
+    visits than the calendar has days, however often it reports.
+    """
+    visits = clean.inspections.where(F.col("inspection_date").isNotNull()).select("asset_id", "inspection_date").distinct()
+    following = F.lead("inspection_date").over(Window.partitionBy("asset_id").orderBy("inspection_date"))
+    gaps = visits.withColumn("days", F.datediff(following, "inspection_date")).where("days is not null")
+    return gaps.join(clean.assets.select("asset_id", "asset_type"), "asset_id").groupBy("asset_type").agg(
+        F.count_distinct("asset_id").alias("assets"),
+        F.count("*").alias("intervals"),
+        F.expr("percentile_disc(0.5) within group (order by days)").cast("int").alias("median_days"),
+        F.expr("percentile_disc(0.9) within group (order by days)").cast("int").alias("p90_days"),
+    )

@@ -103,3 +103,8 @@ def test_cost_rollup_reads_only_its_columns(spark, small_dir):
     plan = jobs.cost_rollup(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for unused in ("funding_source", "fiscal_year", "cost_date"):
         assert unused not in plan
+
+
+def test_inspection_intervals(clean):
+    got = {r.asset_type: tuple(r)[1:] for r in trends.inspection_interval_stats(clean).collect()}
+    assert got == {"Bridge": (1, 1, 1, 1), "Road Segment": (1, 1, 1096, 1096)}
