@@ -36,15 +36,17 @@ _BLOCKS = ("part int, block int, first_id long, last_id long, dictionary string,
            "offsets array<long>, n_tokens array<long>, frames binary")
 
 
-_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+# A word in Latin letters and the ASCII marks that follow it; the apostrophe may belong to a contraction.
+_MARKED = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class WordEncoder:
     """Ids of texts as little-endian bytes, each distinct word encoded once.
 
     White space always separates tokens here, and case does not matter, so a
-    text's ids are those of its lower-case words in a row, a closing comma or
-    full stop being a word of its own.  The cache starts anew when it is full.
+    text's ids are those of its lower-case words in a row.  Marks after a word
+    are tokens of their own, so a marked word takes its ids from its two parts.
+    The cache starts anew when it is full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,24 +54,46 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         if b"<|" not in text:  # special tokens are spelled in one case
-            text = _CLOSING.sub(rb" \1", text.lower())
+            text = text.lower()
         words = text.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = list(set(words).difference(self.known))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            for word, e in zip(new, found, strict=True):
-                self.known[word] = np.array(e.ids, self.dtype).tobytes()
+            self._learn(set(words).difference(self.known))
             return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        whole, marked = set(), {}
+        for word in words:
+            parts = _MARKED.fullmatch(word.decode())
+            if parts:
+                marked[word] = [p.encode() for p in parts.groups()]
+                whole.update(marked[word])
+            else:
+                whole.add(word)
+        whole = whole.difference(self.known)
+        # Neither normalising nor splitting changes ASCII letters, so those words go straight to the model.
+        plain = [w for w in whole if w.isalpha() and w.islower()]
+        others = list(whole.difference(plain))
+        for word in plain:
+            self._keep(word, [token.id for token in self.model.tokenize(word.decode())])
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        for word, e in zip(others, found, strict=True):
+            self._keep(word, e.ids)
+        for word, (letters, marks) in marked.items():
+            self.known[word] = self.known[letters] + self.known[marks]
+
+    def _keep(self, word: bytes, ids: list[int]) -> None:
+        self.known[word] = np.array(ids, self.dtype).tobytes()
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_file: str) -> WordEncoder:
