@@ -1,65 +1,74 @@
 """Keyed merges into Parquet tables: current-state upserts and versioned history.
 
-A merged table is stored as Parquet partitioned by a hash bucket of its key.
-A merge reads only the buckets its batch touches, resolves each key with a
-deterministic "latest wins" rule, stages the result and overwrites just
-those buckets (dynamic partition overwrite).  Because the rule is
-deterministic and order-free, merging batches in any order gives the same
-table, and merging a batch twice changes nothing.
+A merged table is stored in hash buckets of its key, as many as its rows ask
+for.  A merge reads only the buckets its batch touches, resolves each key with
+a deterministic "latest wins" rule, writes those buckets anew and then switches
+to them in one step, so a stopped merge leaves the table as it was.  Because
+the rule is deterministic and order-free, merging batches in any order gives
+the same table, and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.text import strict_date, trim_strings
 from ..operators.cleaning import clean_assets, clean_work_orders, latest_per_key
-from ..session import materialised_ranges, work_dir
+from ..sources.versions import current_files, next_version, read_partitions, replace_partitions
 
 BUCKET = "key_bucket"
+BUCKET_ROWS = 1_000_000
 
 
 def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when nothing has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def rows_of_keys(spark: SparkSession, path: str, ids: DataFrame, key: str) -> DataFrame | None:
+    """Stored rows whose ``key``, by which the table is bucketed, is in ``ids``; reads only their buckets."""
+    files = current_files(spark, path)
+    if not files:
         return None
+    keyed = with_bucket(ids.select(key), [key], files[0].layout)
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]  # at most one value per bucket
+    stored = read_partitions(spark, path, BUCKET, touched, files)
+    return stored.join(ids.select(key), key, "left_semi") if stored is not None else None
 
 
-def _touched_buckets(batch: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers: the bound is the bucket count.
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-
-
-def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, job: str, by_bucket: bool = False) -> None:
-    """Stage the merged rows, then overwrite only their buckets in the table.
+def _merge(spark: SparkSession, path: str, batch: DataFrame, bucket_keys: list[str], bucket_rows: int,
+           resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Unite ``batch`` with the stored rows of its buckets and store what ``resolve`` makes of them.
 
-    Rows are hash-partitioned by bucket first (unless ``by_bucket`` says they
-    already are), so each bucket is written by one task as one file rather
-    than one file per task per bucket.
+    The number of buckets doubles until each holds about ``bucket_rows`` rows;
+    a table that outgrows its buckets is written anew as a whole.
     """
-    staging = work_dir(spark, f"{job}-staging")
-    if not by_bucket:
-        merged = merged.repartition(BUCKET)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    batch = batch.persist()
     try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        new = batch.count()
+        if not new:
+            return
+        files = current_files(spark, path)
+        buckets = files[0].layout if files else 1
+        while buckets * bucket_rows < new + sum(r.n_rows for r in files):
+            buckets *= 2
+        rows = with_bucket(batch, bucket_keys, buckets)
+        touched = None
+        if files and files[0].layout == buckets:
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
+        stored = read_partitions(spark, path, BUCKET, touched, files)
+        if stored is not None:
+            rows = rows.unionByName(with_bucket(stored.select(*batch.columns), bucket_keys, buckets))
+        # One shuffle by bucket serves both the windows inside ``resolve`` and the write.
+        replace_partitions(resolve(rows.repartition(BUCKET)), path, BUCKET, next_version(files), buckets)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        batch.unpersist()
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_col: str,
-                 buckets: int = 64, job: str = "merge", bucket_keys: list[str] | None = None) -> None:
+                 bucket_keys: list[str] | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
     """Upsert ``batch`` into the table at ``path``: per key, the greatest ``order_col`` wins.
 
     Ties on ``order_col`` are broken by the other columns, so the outcome
@@ -68,32 +77,26 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     key), which must be fixed for each key, so a reader can find rows by
     another column, such as costs by their order.
     """
-    batch = with_bucket(batch, bucket_keys or keys, buckets)
-    current = read_table(spark, path)
-    if current is not None:
-        touched = _touched_buckets(batch)
-        rows = current.where(F.col(BUCKET).isin(touched)).select(*batch.columns).unionByName(batch)
-    else:
-        rows = batch
-    key = "_merge_key"
-    keyed = rows.repartition(BUCKET).withColumn(key, F.struct(*[F.col(k) for k in keys]))
-    merged = latest_per_key(keyed, key, order_col, coarser=[BUCKET]).drop(key)
-    _write_buckets(spark, merged, path, job, by_bucket=True)
-
-
-def merge_register_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = 64) -> None:
+    def latest(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_merge_key", F.struct(*[F.col(k) for k in keys]))
+        return latest_per_key(keyed, "_merge_key", order_col, coarser=[BUCKET]).drop("_merge_key")
+
+    _merge(spark, path, batch, bucket_keys or keys, bucket_rows, latest)
+
+
+def merge_register_batch(spark: SparkSession, path: str, raw_batch: DataFrame) -> None:
     """Merge one register export into the current asset table (latest ``updated_at`` wins)."""
-    merge_latest(spark, path, clean_assets(raw_batch), ["asset_id"], "updated_at", buckets, "asset-register")
+    merge_latest(spark, path, clean_assets(raw_batch), ["asset_id"], "updated_at")
 
 
-def merge_work_order_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = 64) -> None:
+def merge_work_order_batch(spark: SparkSession, path: str, raw_batch: DataFrame) -> None:
     """Merge one work-order export into the current order table (latest ``exported_at`` wins)."""
-    merge_latest(spark, path, clean_work_orders(raw_batch), ["work_order_id"], "exported_at", buckets, "work-orders")
+    merge_latest(spark, path, clean_work_orders(raw_batch), ["work_order_id"], "exported_at")
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The merged table without its storage bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return read_partitions(spark, path, BUCKET).drop(BUCKET)
 
 
 HISTORY_COLUMNS = [
@@ -114,7 +117,6 @@ def register_versions(raw: DataFrame) -> DataFrame:
     df = df.where(F.col("asset_id").isNotNull() & (F.col("asset_id") != "")).withColumn(
         "install_date", strict_date("install_date")
     )
-    df = df.dropDuplicates()
     key = "_version_key"
     keyed = df.withColumn(key, F.struct("asset_id", "updated_at"))
     one = latest_per_key(keyed, key, "updated_at").drop(key)
@@ -124,56 +126,18 @@ def register_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def next_within_key(df: DataFrame, key: str, order_col: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the next greater ``order_col`` of the same ``key`` (NULL for the last).
-
-    A window partitioned by ``key`` alone would put all rows of a hot key in
-    one task.  Instead rows are range-partitioned on ``(key, order_col)``, so
-    a hot key spans several partitions; each partition takes the next value
-    locally, and the last row of a key in a partition looks up the first row
-    of the next non-empty partition in a table of one row per partition.
-    ``(key, order_col)`` must be unique.  The partitioned rows are
-    checkpointed so both passes see the same partitions.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = materialised_ranges(df, n, [F.col(key), F.col(order_col)])
-    local = ranged.withColumn(out, F.lead(order_col).over(Window.partitionBy("_pid", key).orderBy(order_col)))
-    # One row per non-empty partition: bounded by the partition count.
-    firsts = ranged.groupBy("_pid").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order_col).alias("v"))).alias("_first"))
-    following = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_next"))
-    joined = local.join(F.broadcast(following), "_pid")
-    carried = F.when(F.col("_next.k") == F.col(key), F.col("_next.v"))
-    return joined.withColumn(out, F.coalesce(F.col(out), carried)).drop("_pid", "_next")
-
-
-def _intervals(versions: DataFrame) -> DataFrame:
-    return next_within_key(versions, "asset_id", "valid_from", "valid_to").withColumn(
-        "is_current", F.col("valid_to").isNull()
-    ).select(*HISTORY_COLUMNS)
-
-
-def merge_history_batch(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = 64) -> None:
+def merge_history_batch(spark: SparkSession, path: str, raw_batch: DataFrame) -> None:
     """Add a register export to the versioned history, closing superseded versions.
 
     Versions of the touched assets are re-read, united with the new ones
     (one per revision time) and their validity intervals recomputed, so an
     open version is closed when a newer one arrives, even out of order.
     """
-    new = with_bucket(register_versions(raw_batch), ["asset_id"], buckets)
-    current = read_table(spark, path)
-    version_cols = ["asset_id", "status", "criticality", "replacement_value_aud", "expected_life_years", "valid_from", BUCKET]
-    if current is not None:
-        touched = _touched_buckets(new)
-        rows = current.where(F.col(BUCKET).isin(touched)).select(*version_cols).unionByName(new.select(*version_cols))
-    else:
-        rows = new.select(*version_cols)
-    key = "_version_key"
-    keyed = rows.withColumn(key, F.struct("asset_id", "valid_from"))
-    one = latest_per_key(keyed, key, "valid_from").drop(key)
-    merged = _intervals(one.drop(BUCKET)).transform(lambda d: with_bucket(d, ["asset_id"], buckets))
-    _write_buckets(spark, merged, path, "asset-history")
-
-
-def asset_history(versions: DataFrame) -> DataFrame:
-    """Validity intervals of a full set of record versions (batch form of the history)."""
-    return _intervals(versions)
+    def intervals(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_version_key", F.struct("asset_id", "valid_from"))
+        one = latest_per_key(keyed, "_version_key", "valid_from", coarser=[BUCKET])
+        following = F.lead("valid_from").over(Window.partitionBy(BUCKET, "asset_id").orderBy("valid_from"))
+        return one.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull()).select(
+            *HISTORY_COLUMNS, BUCKET)
+
+    _merge(spark, path, register_versions(raw_batch), ["asset_id"], BUCKET_ROWS, intervals)

@@ -28,37 +28,19 @@ from pyspark.sql import functions as F
 from ..functions.numeric import half_up_ratio, money_sum
 from ..functions.text import year_month
 from ..operators.trends import reactive_share_alerts
-from ..plans.merges import BUCKET, merge_latest, read_table, with_bucket
-from ..session import work_dir
+from ..plans.merges import merge_latest, rows_of_keys
+from ..sources.versions import current_files, next_version, read_partitions, replace_partitions
 
-BUCKETS = 16
 PART = "month_part"
+# The two small tables with one row per month are one partition each.
+WHOLE = "whole"
 # Partition value for orders without a work date.
 NO_MONTH = "none"
 
 
-def _ids_in_buckets(table: DataFrame | None, ids: DataFrame, id_col: str) -> DataFrame | None:
-    """Rows of a bucketed ``table`` whose ``id_col`` is in ``ids``, reading only their buckets."""
-    if table is None:
-        return None
-    keyed = with_bucket(ids.select(F.col("work_order_id").alias(id_col)), [id_col], BUCKETS)
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]  # at most BUCKETS values
-    return table.where(F.col(BUCKET).isin(touched)).join(keyed.select(id_col), id_col, "left_semi")
-
-
-def _overwrite(spark: SparkSession, rows: DataFrame, path: str, job: str, partition: str | None = None) -> None:
-    """Stage ``rows`` then overwrite ``path`` (only the staged partitions when ``partition`` is set)."""
-    staging = work_dir(spark, f"{job}-staging")
-    writer = rows.repartition(partition) if partition else rows.coalesce(1)
-    (writer.write.partitionBy(partition) if partition else writer.write).mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.repartition(partition).write.partitionBy(partition) if partition else staged.write
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _replace(rows: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of ``by`` that ``rows`` hold; a large one is split over several tasks."""
+    replace_partitions(rows.hint("rebalance", by), path, by, next_version(current_files(rows.sparkSession, path)))
 
 
 def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame, new_costs: DataFrame,
@@ -69,17 +51,17 @@ def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame
     monthly_path, alerts_path = f"{state_dir}/monthly", f"{state_dir}/alerts"
 
     linked = new_costs.where(F.col("linked_work_order_id").isNotNull())
-    merge_latest(spark, orders_path, new_orders, ["work_order_id"], "exported_at", BUCKETS, "alert-orders")
-    merge_latest(spark, costs_path, linked, ["cost_id"], "exported_at", BUCKETS, "alert-costs",
-                 bucket_keys=["linked_work_order_id"])
+    merge_latest(spark, orders_path, new_orders, ["work_order_id"], "exported_at")
+    merge_latest(spark, costs_path, linked, ["cost_id"], "exported_at", bucket_keys=["linked_work_order_id"])
 
     ids = new_orders.select("work_order_id").unionByName(
         linked.select(F.col("linked_work_order_id").alias("work_order_id"))
     ).distinct()
-    orders = _ids_in_buckets(read_table(spark, orders_path), ids, "work_order_id")
+    orders = rows_of_keys(spark, orders_path, ids, "work_order_id")
     if orders is None:
         return
-    costs = _ids_in_buckets(read_table(spark, costs_path), ids, "linked_work_order_id")
+    costs = rows_of_keys(spark, costs_path, ids.withColumnRenamed("work_order_id", "linked_work_order_id"),
+                         "linked_work_order_id")
     if costs is None:
         costs = linked.where(F.lit(False))
     per_order = costs.groupBy(F.col("linked_work_order_id").alias("work_order_id")).agg(
@@ -93,7 +75,7 @@ def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame
         F.coalesce(F.col("order_cost"), F.lit(0)).cast("decimal(38,2)").alias("order_cost"),
     ).withColumn(PART, F.coalesce(F.col("work_month"), F.lit(NO_MONTH)))
 
-    previous = _ids_in_buckets(read_table(spark, months_path), ids, "work_order_id")
+    previous = rows_of_keys(spark, months_path, ids, "work_order_id")
     months = fresh.select(PART)
     if previous is not None:
         months = months.unionByName(previous.select(PART))
@@ -103,7 +85,7 @@ def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame
     if not touched_months:
         return
 
-    contrib = read_table(spark, contrib_path)
+    contrib = read_partitions(spark, contrib_path, PART, touched_months)
     zero = months.select(
         F.lit(None).cast("string").alias("work_order_id"),
         F.when(F.col(PART) != NO_MONTH, F.col(PART)).alias("work_month"),
@@ -114,32 +96,37 @@ def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame
     )
     rows = fresh.unionByName(zero)
     if contrib is not None:
-        kept = contrib.where(F.col(PART).isin(touched_months) & F.col("work_order_id").isNotNull()).join(
+        kept = contrib.where(F.col("work_order_id").isNotNull()).join(
             ids, "work_order_id", "left_anti"
         )
         rows = kept.select(*rows.columns).unionByName(rows)
-    _overwrite(spark, rows, contrib_path, "alert-contributions", partition=PART)
+    _replace(rows, contrib_path, PART)
 
     unplanned = F.col("planned_unplanned") == "Unplanned"
-    recount = spark.read.parquet(contrib_path).where(F.col(PART).isin(touched_months)).groupBy(PART).agg(
+    recount = read_partitions(spark, contrib_path, PART, touched_months).groupBy(PART).agg(
         F.first("work_month", ignorenulls=True).alias("work_month"),
         F.sum("pairs").cast("bigint").alias("orders"),
         money_sum("order_cost").alias("cost"),
         money_sum("order_cost", unplanned).alias("unplanned_cost"),
     )
     monthly = recount
-    old_monthly = read_table(spark, monthly_path)
+    old_monthly = read_partitions(spark, monthly_path, WHOLE)
     if old_monthly is not None:
         monthly = old_monthly.where(~F.col(PART).isin(touched_months)).select(*recount.columns).unionByName(recount)
-    _overwrite(spark, monthly, monthly_path, "alert-monthly")
+    _replace(monthly.withColumn(WHOLE, F.lit(0)), monthly_path, WHOLE)
 
-    trend = spark.read.parquet(monthly_path).where(F.col("orders") > 0).select(
+    trend = read_partitions(spark, monthly_path, WHOLE).where(F.col("orders") > 0).select(
         "work_month",
         F.col("orders").alias("total_work_orders"),
         F.col("cost").alias("total_cost_aud"),
         half_up_ratio(F.col("unplanned_cost") * 100, F.col("cost"), 2).alias("reactive_share_pct"),
     )
-    reactive_share_alerts(trend, watch, peak).coalesce(1).write.mode("overwrite").parquet(alerts_path)
+    _replace(reactive_share_alerts(trend, watch, peak).withColumn(WHOLE, F.lit(0)), alerts_path, WHOLE)
 
     index = fresh.select("work_order_id", PART, F.lit(batch_id).cast("bigint").alias("batch_seq"))
-    merge_latest(spark, months_path, index, ["work_order_id"], "batch_seq", BUCKETS, "alert-order-months")
+    merge_latest(spark, months_path, index, ["work_order_id"], "batch_seq")
+
+
+def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The alerts as of the last batch, by month."""
+    return read_partitions(spark, f"{state_dir}/alerts", WHOLE).drop(WHOLE).orderBy("work_month")

@@ -78,7 +78,7 @@ def run_inspection_latest(spark: SparkSession, landing_dir: str, table_path: str
             "latest.risk_rating",
             F.col("inspections_seen").cast("bigint").alias("inspections_seen"),
         )
-        merge_latest(batch.sparkSession, table_path, out, ["asset_id"], "inspections_seen", job="inspection-latest")
+        merge_latest(batch.sparkSession, table_path, out, ["asset_id"], "inspections_seen")
 
     q = (
         latest.writeStream.outputMode("update")
@@ -109,8 +109,7 @@ def run_monthly_spend(spark: SparkSession, landing_dir: str, table_path: str, ch
     )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table_path, batch, ["cost_month", "cost_type"], "cost_rows", buckets=8,
-                     job="monthly-spend")
+        merge_latest(batch.sparkSession, table_path, batch, ["cost_month", "cost_type"], "cost_rows")
 
     q = (
         monthly.writeStream.outputMode("update")
@@ -145,7 +144,9 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
         F.col("linked_work_order_id").alias("link"), "amount_aud", "exported_at",
     )
     feed = order_feed.unionByName(cost_feed)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         new_orders = batch.where(F.col("kind") == "order").select(
             F.col("id").alias("work_order_id"), "asset_id", "work_date", "planned_unplanned", "exported_at"
         )
@@ -154,6 +155,7 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
             "amount_aud", "exported_at",
         )
         apply_alert_batch(batch.sparkSession, state_dir, new_orders, new_costs, batch_id, watch, peak)
+        batch.unpersist()
 
     q = (
         feed.writeStream.option("checkpointLocation", checkpoint_dir)

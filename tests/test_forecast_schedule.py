@@ -100,19 +100,3 @@ def test_a_dear_asset_does_not_stall_the_schedule(spark):
     assert got["A"] == (2026, "funded") and got["B"] == (2027, "funded")
     assert got["DEAR"][1] == "funded" and got["C"][1] == "funded"
     assert got["HUGE"] == (None, "unfunded") and got["UNSCORED"] == (None, "not scored")
-
-
-def test_next_within_key_splits_a_hot_key(spark):
-    from kerbside.plans.merges import next_within_key
-
-    rng = random.Random(11)
-    # Made-up versions: one hot key holding most rows, several small keys.
-    rows = [("HOT", i * 3 + rng.randint(0, 2)) for i in range(900)]
-    rows += [(f"K{k}", v) for k in range(40) for v in rng.sample(range(10_000), rng.randint(1, 6))]
-    df = spark.createDataFrame(rows, "k string, v long")
-    got = next_within_key(df, "k", "v", "nxt", partitions=9).toPandas()
-    expected = pd.DataFrame(rows, columns=["k", "v"]).sort_values(["k", "v"])
-    expected["nxt"] = expected.groupby("k")["v"].shift(-1)
-    merged = expected.merge(got, on=["k", "v"], suffixes=("", "_got"))
-    assert len(merged) == len(rows) == len(got)
-    assert ((merged["nxt"] == merged["nxt_got"]) | (merged["nxt"].isna() & merged["nxt_got"].isna())).all()
