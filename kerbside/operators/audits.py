@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import rules as R
 from ..functions.numeric import money_sum
 from ..functions.text import strict_date, utc_date
+from ..settings import DEFAULT, Settings
 from ..sources.extracts import Extracts
 from .cleaning import Clean
-from .rules import asset_criticality_rule, condition_state_label, fiscal_year_label, flood_zone_estimate, risk_rating_label
+from .rules import assets_with_criticality, rated_inspections, zoned_sites
 
 
 def _differs(stored, derived):
@@ -24,18 +26,15 @@ def _differs(stored, derived):
 
 def condition_state_audit(clean: Clean) -> DataFrame:
     """Counts of (stored, derived) condition-state pairs that disagree."""
-    labels = condition_state_label(clean.inspections).where(F.col("condition_score").isNotNull())
-    rows = labels.join(clean.inspections.select("inspection_id", "condition_state"), "inspection_id", "inner")
-    bad = rows.where(_differs(F.col("condition_state"), F.col("derived_state")))
-    return bad.groupBy(F.col("condition_state").alias("stored_state"), "derived_state").agg(
-        F.count(F.lit(1)).cast("bigint").alias("inspection_count")
-    )
+    rows = clean.inspections.where(F.col("condition_score").isNotNull()).select(
+        F.col("condition_state").alias("stored_state"), R.condition_state("condition_score").alias("derived_state"))
+    return rows.where(_differs(F.col("stored_state"), F.col("derived_state"))).groupBy(
+        "stored_state", "derived_state").agg(F.count(F.lit(1)).cast("bigint").alias("inspection_count"))
 
 
 def risk_rating_audit(clean: Clean) -> DataFrame:
     """Counts of (stored, derived) risk-rating pairs that disagree, per inspection and site."""
-    labels = risk_rating_label(clean).where(F.col("derived_risk").isNotNull())
-    rows = labels.join(clean.inspections.select("inspection_id", "risk_rating"), "inspection_id", "inner")
+    rows = rated_inspections(clean).where(F.col("derived_risk").isNotNull())
     bad = rows.where(_differs(F.col("risk_rating"), F.col("derived_risk")))
     return bad.groupBy(F.col("risk_rating").alias("stored_rating"), "derived_risk").agg(
         F.count(F.lit(1)).cast("bigint").alias("pair_count")
@@ -44,8 +43,7 @@ def risk_rating_audit(clean: Clean) -> DataFrame:
 
 def flood_zone_audit(clean: Clean) -> DataFrame:
     """Cross-tab of recorded against estimated site flood zones."""
-    est = flood_zone_estimate(clean).where(F.col("estimated_zone").isNotNull())
-    rows = est.join(clean.sites.select("location_id", "flood_risk_zone"), "location_id", "inner")
+    rows = zoned_sites(clean).where(F.col("estimated_zone").isNotNull())
     return rows.groupBy(F.col("flood_risk_zone").alias("recorded_zone"), "estimated_zone").agg(
         F.count(F.lit(1)).cast("bigint").alias("site_count"),
     ).withColumn("agrees", F.col("recorded_zone") == F.col("estimated_zone"))
@@ -53,22 +51,19 @@ def flood_zone_audit(clean: Clean) -> DataFrame:
 
 def criticality_audit(clean: Clean) -> DataFrame:
     """Asset-site rows whose recorded criticality differs from the rule."""
-    rule = asset_criticality_rule(clean)
-    rows = rule.join(clean.assets.select("asset_id", F.col("criticality").alias("recorded_criticality")), "asset_id")
+    rows = assets_with_criticality(clean).withColumnRenamed("criticality", "recorded_criticality")
     return rows.where(_differs(F.col("recorded_criticality"), F.col("derived_criticality"))).select(
         "asset_id", "location_id", "recorded_criticality", "derived_criticality"
     )
 
 
-def fiscal_year_audit(clean: Clean) -> DataFrame:
+def fiscal_year_audit(clean: Clean, settings: Settings = DEFAULT) -> DataFrame:
     """Cost rows whose stored fiscal year is blank, NULL or not the derived one."""
-    labels = fiscal_year_label(clean.costs).where(F.col("derived_fiscal_year").isNotNull())
-    rows = labels.join(
-        clean.costs.select("cost_id", F.col("fiscal_year").alias("stored_fiscal_year")), "cost_id", "inner"
-    )
-    return rows.where(_differs(F.col("stored_fiscal_year"), F.col("derived_fiscal_year"))).select(
-        "cost_id", "cost_date", "stored_fiscal_year", "derived_fiscal_year"
-    )
+    rows = clean.costs.select(
+        "cost_id", "cost_date", F.col("fiscal_year").alias("stored_fiscal_year"),
+        R.fiscal_year("cost_date", settings.fiscal_start_month).alias("derived_fiscal_year"))
+    return rows.where(F.col("derived_fiscal_year").isNotNull()
+                      & _differs(F.col("stored_fiscal_year"), F.col("derived_fiscal_year")))
 
 
 def _trimmed_key(col: str):

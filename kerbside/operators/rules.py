@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
+from ..functions.joins import skew_join
 from ..functions.numeric import half_up_ratio
 from ..functions.sizing import broadcast_if_small
 from ..settings import DEFAULT, Settings
@@ -42,48 +43,49 @@ def _asset_sites(clean: Clean, how: str = "inner") -> DataFrame:
     )
 
 
-def risk_rating_label(clean: Clean) -> DataFrame:
-    """Derived risk per (inspection, site) of a registered, sited asset.
+def rated_inspections(clean: Clean) -> DataFrame:
+    """Every (inspection, site) of a registered, sited asset with its stored and derived risk.
 
-    The inspection side is the large one and may hold one very hot asset;
-    the adaptive planner splits that asset's partition across tasks when it
-    is skewed, replicating the (small) matching site rows.
+    One asset may hold a large share of the inspections, so the join is one
+    whose hot keys adaptive execution can split.
     """
-    rows = clean.inspections.select("inspection_id", "asset_id", "condition_score").join(
-        _asset_sites(clean), "asset_id", "inner"
-    )
+    rows = skew_join(clean.inspections.select("inspection_id", "asset_id", "condition_score", "risk_rating"),
+                     _asset_sites(clean), ["asset_id"])
     index = R.risk_index("condition_score", "criticality", "flood_risk_zone")
-    return rows.select("inspection_id", "location_id", index.alias("risk_index")).select(
-        "inspection_id", "location_id", "risk_index", R.risk_rating("risk_index").alias("derived_risk")
-    )
+    return rows.withColumn("risk_index", index).withColumn("derived_risk", R.risk_rating("risk_index"))
 
 
-def flood_zone_estimate(clean: Clean) -> DataFrame:
-    """Estimated flood zone of every cleaned site from its suburb's exposure."""
+def risk_rating_label(clean: Clean) -> DataFrame:
+    """Derived risk per (inspection, site) of a registered, sited asset."""
+    return rated_inspections(clean).select("inspection_id", "location_id", "risk_index", "derived_risk")
+
+
+def zoned_sites(clean: Clean) -> DataFrame:
+    """Every cleaned site with its recorded flood zone and the one its suburb's exposure suggests."""
     exposure = broadcast_if_small(clean.exposure.select("suburb", "flood_bias"), max_rows=100_000)
     asset_types = clean.assets.select("asset_id", "asset_type")
-    rows = clean.sites.select("location_id", "asset_id", "suburb").join(exposure, "suburb", "left").join(
-        asset_types, "asset_id", "left"
-    )
-    exposure_value = R.flood_exposure("flood_bias", "asset_type")
-    return rows.select(
-        "location_id", "asset_id", "suburb", exposure_value.alias("exposure")
-    ).withColumn("estimated_zone", R.flood_zone("exposure"))
+    rows = clean.sites.select("location_id", "asset_id", "suburb", "flood_risk_zone").join(
+        exposure, "suburb", "left").join(asset_types, "asset_id", "left")
+    return rows.withColumn("exposure", R.flood_exposure("flood_bias", "asset_type")).withColumn(
+        "estimated_zone", R.flood_zone("exposure"))
+
+
+def flood_zone_estimate(clean: Clean) -> DataFrame:
+    """Estimated flood zone of every cleaned site from its suburb's exposure."""
+    return zoned_sites(clean).select("location_id", "asset_id", "suburb", "exposure", "estimated_zone")
+
+
+def assets_with_criticality(clean: Clean) -> DataFrame:
+    """Each asset and each of its sites (or none) with the recorded and the rule-derived criticality."""
+    priority = broadcast_if_small(clean.exposure.select("suburb", "priority_area"), max_rows=100_000)
+    rows = _asset_sites(clean, "left").join(priority, "suburb", "left")
+    return rows.withColumn("derived_criticality", R.criticality_rule("asset_type", "priority_area"))
 
 
 def asset_criticality_rule(clean: Clean) -> DataFrame:
     """Rule-derived criticality per asset and each of its sites (or none)."""
-    priority = broadcast_if_small(
-        clean.exposure.select("suburb", F.col("priority_area")), max_rows=100_000
-    )
-    rows = _asset_sites(clean, "left").join(priority, "suburb", "left")
-    return rows.select(
-        "asset_id",
-        "location_id",
-        "asset_type",
-        "suburb",
-        R.criticality_rule("asset_type", "priority_area").alias("derived_criticality"),
-    )
+    return assets_with_criticality(clean).select(
+        "asset_id", "location_id", "asset_type", "suburb", "derived_criticality")
 
 
 def age_years_exact(install_date, at: dt.date):
@@ -113,16 +115,16 @@ def maintenance_outlook(base: DataFrame) -> DataFrame:
     )
 
 
-def work_cost_estimate(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE) -> DataFrame:
-    """Estimated cost of each cleaned order of a registered asset.
+def estimated_orders(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE) -> DataFrame:
+    """Cleaned orders of registered assets with their asset type and estimated cost.
 
     ``(hours x rate + material_base x multiplier) x uplift``, rounded to
     cents; NULL when hours are missing or the maintenance type is unknown.  An
     asset type without an uplift of its own has none.
     """
-    rows = clean.work_orders.select("work_order_id", "asset_id", "maintenance_type", "labor_hours").join(
-        clean.assets.select("asset_id", "asset_type"), "asset_id", "inner"
-    )
+    orders = clean.work_orders.select(
+        "work_order_id", "asset_id", "maintenance_type", "labor_hours", "work_date", "planned_unplanned")
+    rows = skew_join(orders, clean.assets.select("asset_id", "asset_type"), ["asset_id"])
     t, m, h = F.col("asset_type"), F.col("maintenance_type"), F.col("labor_hours")
     needed = t.isin(R.WORK_CONTRACTOR_TYPES) | (h > F.lit(R.WORK_CONTRACTOR_HOURS))
     rate = F.when(needed, F.lit(R.WORK_RATE_CONTRACTOR)).otherwise(F.lit(R.WORK_RATE_IN_HOUSE))
@@ -136,19 +138,21 @@ def work_cost_estimate(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE
     )
     material = F.lit(str(material_base)).cast("decimal(12,2)")
     estimate = (h * rate.cast("decimal(6,0)") + material * multiplier) * uplift
-    return rows.select(
-        "work_order_id",
-        "asset_id",
-        F.when(t.isNotNull(), needed).alias("contractor_needed"),
-        F.round(estimate, 2).cast("decimal(18,2)").alias("estimated_cost_aud"),
-    )
+    return rows.withColumns({
+        "contractor_needed": F.when(t.isNotNull(), needed),
+        "estimated_cost_aud": F.round(estimate, 2).cast("decimal(18,2)"),
+    })
+
+
+def work_cost_estimate(clean: Clean, material_base: float = R.WORK_MATERIAL_BASE) -> DataFrame:
+    """Estimated cost of each cleaned order of a registered asset."""
+    return estimated_orders(clean, material_base).select(
+        "work_order_id", "asset_id", "contractor_needed", "estimated_cost_aud")
 
 
 def post_work_costs(clean: Clean, settings: Settings = DEFAULT) -> DataFrame:
     """Ledger rows for the estimated costs of cleaned orders."""
-    est = work_cost_estimate(clean).where(F.col("estimated_cost_aud").isNotNull())
-    orders = clean.work_orders.select("work_order_id", "work_date", "maintenance_type", "planned_unplanned")
-    rows = est.join(orders, "work_order_id", "inner")
+    rows = estimated_orders(clean).where(F.col("estimated_cost_aud").isNotNull())
     return rows.select(
         F.concat(F.lit("EST-"), F.col("work_order_id")).alias("cost_id"),
         "asset_id",
@@ -193,15 +197,13 @@ def renewal_candidates(base: DataFrame) -> DataFrame:
 
 def cost_estimate_variance(clean: Clean) -> DataFrame:
     """Actual linked cost against estimated cost, per asset type and maintenance type."""
-    est = work_cost_estimate(clean).where(F.col("estimated_cost_aud").isNotNull())
+    est = estimated_orders(clean).where(F.col("estimated_cost_aud").isNotNull())
     actual = (
         clean.costs.where(F.col("linked_work_order_id").isNotNull())
         .groupBy(F.col("linked_work_order_id").alias("work_order_id"))
         .agg(F.coalesce(F.sum("amount_aud"), F.lit(0)).alias("actual"))
     )
-    orders = clean.work_orders.select("work_order_id", "maintenance_type")
-    types = clean.assets.select("asset_id", "asset_type")
-    rows = est.join(actual, "work_order_id", "inner").join(orders, "work_order_id", "inner").join(types, "asset_id", "inner")
+    rows = est.join(actual, "work_order_id", "inner")
     out = rows.groupBy("asset_type", "maintenance_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("actual").cast("decimal(38,2)").alias("actual_aud"),

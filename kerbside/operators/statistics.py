@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import skew_join
 from ..functions.text import year_month
 from .cleaning import Clean
 
@@ -59,9 +60,8 @@ def deterioration_model_fit(clean: Clean) -> DataFrame:
     assets = clean.assets.where(
         F.col("install_date").isNotNull() & (F.col("expected_life_years") > 0)
     ).select("asset_id", "asset_type", "install_date", "expected_life_years")
-    rows = _in_range_scores(clean.inspections).select("asset_id", "inspection_date", "condition_score").join(
-        assets, "asset_id", "inner"
-    )
+    scores = _in_range_scores(clean.inspections).select("asset_id", "inspection_date", "condition_score")
+    rows = skew_join(scores, assets, ["asset_id"])
     x = (F.datediff("inspection_date", "install_date").cast("double") / F.lit(365.25)) / F.col(
         "expected_life_years"
     ).cast("double")
@@ -86,7 +86,7 @@ def condition_score_quantiles(clean: Clean, accuracy: int = 10_000) -> DataFrame
     rows = clean.inspections.where(
         F.col("inspection_date").isNotNull() & F.col("condition_score").isNotNull()
     ).select("asset_id", F.year("inspection_date").alias("inspection_year"), F.col("condition_score").cast("double").alias("s"))
-    joined = rows.join(clean.assets.select("asset_id", "asset_type"), "asset_id", "inner")
+    joined = skew_join(rows, clean.assets.select("asset_id", "asset_type"), ["asset_id"])
     q = F.percentile_approx("s", [0.1, 0.5, 0.9], accuracy)
     return joined.groupBy("asset_type", "inspection_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("scores"), q.alias("q")

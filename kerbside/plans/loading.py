@@ -8,7 +8,7 @@ is written unchanged, repeats and revisions included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.extracts import extract_path, read_extract
@@ -21,12 +21,13 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """Write typed tables and quarantined rows under ``out_dir``; return per-table counts."""
     out_dir = out_dir.rstrip("/")
     quarantine_path = f"{out_dir}/quarantine"
-    first = True
+    first, rows_read = True, {}
     for table in SCHEMAS:
-        df = read_extract(spark, extract_path(data_dir, table), table)
+        df = read_extract(spark, extract_path(spark, data_dir, table), table)
         key = F.trim(F.col(KEY_COLUMNS[table]))
         bad = key.isNull() | (key == "")
-        df.where(~bad).write.mode("overwrite").parquet(f"{out_dir}/tables/{table}")
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("n")).where(~bad).write.mode("overwrite").parquet(f"{out_dir}/tables/{table}")
         (
             df.where(bad)
             .select(
@@ -38,19 +39,20 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
             .parquet(quarantine_path)
         )
         first = False
+        rows_read[table] = seen.get["n"]
     quarantined = spark.read.parquet(quarantine_path).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
     )
     parts = None
     for table in SCHEMAS:
         written = spark.read.parquet(f"{out_dir}/tables/{table}").agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(table).alias("table_name"), "rows_written"
+            F.lit(table).alias("table_name"), F.lit(rows_read[table]).cast("bigint").alias("rows_read"), "rows_written"
         )
         parts = written if parts is None else parts.unionByName(written)
     q = F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint")
     return parts.join(quarantined, "table_name", "left").select(
         "table_name",
-        (F.col("rows_written") + q).cast("bigint").alias("rows_read"),
+        "rows_read",
         q.alias("rows_quarantined"),
         F.col("rows_written").cast("bigint").alias("rows_written"),
     )

@@ -8,9 +8,9 @@ converted with ``try_cast`` so one bad value never fails a whole load.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,28 +38,28 @@ def bind_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def extract_path(data_dir: str, table: str) -> str:
-    """Location of an extract: ``<dir>/<table>.parquet`` or ``<dir>/<table>.csv``."""
-    for suffix in (".parquet", ".csv", ""):
-        path = os.path.join(data_dir, table + suffix)
-        if os.path.exists(path):
+def extract_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Location of an extract in any store Spark reads: ``<dir>/<table>.parquet``, ``.csv`` or no suffix."""
+    base = f"{data_dir.rstrip('/')}/{table}"
+    for path in (f"{base}.parquet", f"{base}.csv", base):
+        try:
+            spark.read.format("binaryFile").load(path)  # lists the files, reads none
             return path
-    return os.path.join(data_dir, table + ".parquet")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return f"{base}.parquet"
 
 
-def read_extract(spark: SparkSession, path: str, table: str, fmt: str | None = None) -> DataFrame:
-    """Read one extract (header CSV or Parquet) and bind it to its declared schema."""
+def read_extract(spark: SparkSession, path: str, table: str, fmt: str | None = None,
+                 multi_line: bool = False) -> DataFrame:
+    """Read one extract (header CSV or Parquet) and bind it to its declared schema.
+
+    ``multi_line`` reads CSV values that contain line breaks; each file is then one task.
+    """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        raw = spark.read.options(header=True, escape='"', multiLine=multi_line).csv(path)
     else:
         raw = spark.read.parquet(path)
     return bind_columns(raw, table)
@@ -77,6 +77,6 @@ class Extracts:
     suburb_exposure: DataFrame
 
 
-def load_extracts(spark: SparkSession, data_dir: str) -> Extracts:
+def load_extracts(spark: SparkSession, data_dir: str, multi_line: bool = False) -> Extracts:
     """Bind the six extracts found in ``data_dir``."""
-    return Extracts(**{t: read_extract(spark, extract_path(data_dir, t), t) for t in SCHEMAS})
+    return Extracts(**{t: read_extract(spark, extract_path(spark, data_dir, t), t, multi_line=multi_line) for t in SCHEMAS})
