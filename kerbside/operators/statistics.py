@@ -53,9 +53,8 @@ def condition_deterioration_slope(clean: Clean, origin: dt.date = dt.date(2019,
 def deterioration_model_fit(clean: Clean) -> DataFrame:
     """Per asset type, the least-squares line of score against share of life consumed.
 
-    Inspections are matched to the register on ``asset_id``; a heavily
-    monitored asset makes one join partition large, which adaptive execution
-    splits.  The fit itself is a mergeable moment aggregate.
+    Inspections are matched to the register on ``asset_id``, in a join whose
+    hot keys adaptive execution can split.  The fit itself is a mergeable moment aggregate.
     """
     assets = clean.assets.where(
         F.col("install_date").isNotNull() & (F.col("expected_life_years") > 0)
