@@ -7,7 +7,7 @@ aggregation; facts are reduced per key before they are matched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
@@ -153,25 +153,21 @@ def cost_order_reconciliation(clean: Clean) -> DataFrame:
     per_order = costs.groupBy("work_order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("cost_rows"), money_sum("amount_aud").alias("amount_aud")
     )
-    with_counts = orders.join(per_order, "work_order_id", "left")
-    no_cost = with_counts.where(F.col("cost_rows").isNull() & (F.col("status") == "Completed")).select(
-        F.lit("no_cost").alias("issue"),
-        F.col("work_order_id").alias("ref_id"),
-        F.lit(0).cast("bigint").alias("cost_rows"),
-        F.lit(0).cast("decimal(38,2)").alias("amount_aud"),
-    )
-    several = with_counts.where(F.col("cost_rows") > 1).select(
-        F.lit("several_costs").alias("issue"), F.col("work_order_id").alias("ref_id"), "cost_rows", "amount_aud"
-    )
-    matched = costs.join(orders.select("work_order_id", "order_asset"), "work_order_id", "left")
-    single = [F.lit(1).cast("bigint").alias("cost_rows"), F.coalesce(F.col("amount_aud"), F.lit(0)).cast("decimal(38,2)").alias("amount_aud")]
-    orphan = matched.where(F.col("order_asset").isNull()).select(
-        F.lit("orphan_link").alias("issue"), F.col("cost_id").alias("ref_id"), *single
-    )
-    mismatch = matched.where(F.col("order_asset").isNotNull() & (F.col("asset_id") != F.col("order_asset"))).select(
-        F.lit("asset_mismatch").alias("issue"), F.col("cost_id").alias("ref_id"), *single
-    )
-    return no_cost.unionByName(several).unionByName(orphan).unionByName(mismatch)
+    # An order has one of the first two issues at most, a cost row one of the last two.
+    no_cost = F.col("cost_rows").isNull() & (F.col("status") == "Completed")
+    order_issue = F.when(no_cost, "no_cost").when(F.col("cost_rows") > 1, "several_costs")
+    orphan = F.col("has_order").isNull()
+    cost_issue = F.when(orphan, "orphan_link").when(~F.col("asset_id").eqNullSafe(F.col("order_asset")), "asset_mismatch")
+
+    def issues(rows: DataFrame, issue: Column, ref_id: str, cost_rows: Column) -> DataFrame:
+        amount = F.coalesce(F.col("amount_aud"), F.lit(0)).cast("decimal(38,2)")
+        return rows.select(issue.alias("issue"), F.col(ref_id).alias("ref_id"), cost_rows.cast("bigint").alias("cost_rows"),
+                           amount.alias("amount_aud")).where(F.col("issue").isNotNull())
+
+    by_order = orders.join(per_order, "work_order_id", "left")
+    by_cost = costs.join(orders.drop("status").withColumn("has_order", F.lit(True)), "work_order_id", "left")
+    return issues(by_order, order_issue, "work_order_id", F.coalesce("cost_rows", F.lit(0))).unionByName(
+        issues(by_cost, cost_issue, "cost_id", F.lit(1)))
 
 
 def extract_arrival_lag(x: Extracts) -> DataFrame:

@@ -8,7 +8,7 @@ safe to sort globally and to write as single files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
@@ -16,8 +16,8 @@ from ..functions.numeric import exact_mean, half_up_quotient, half_up_ratio, mon
 from ..settings import DEFAULT, Settings
 from .cleaning import Clean
 from .rollups import (
-    asset_lifecycle,
     latest_condition,
+    lifecycle_columns,
     monthly_work_cost,
     reactive_rollup,
     spend_rollup,
@@ -77,14 +77,13 @@ def kpi_summary(base: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return out.orderBy("ordinal").drop("ordinal")
 
 
-def _per_asset_with_latest(clean: Clean, settings: Settings) -> DataFrame:
-    """Assets combined with their latest inspections (or none), lifecycle and spend."""
+def _per_asset_with_latest(clean: Clean, *columns: str | Column) -> DataFrame:
+    """These columns of the assets, combined with their latest inspections (or none) and spend."""
     latest = latest_condition(clean.inspections).select(
         "asset_id", F.col("condition_score").alias("latest_condition_score")
     )
     return (
-        clean.assets.select("asset_id", "asset_type", "replacement_value_aud")
-        .join(asset_lifecycle(clean.assets, settings.as_of).select("asset_id", "life_consumed_pct"), "asset_id", "left")
+        clean.assets.select("asset_id", *columns)
         .join(latest, "asset_id", "left")
         .join(spend_rollup(clean), "asset_id", "left")
     )
@@ -92,7 +91,8 @@ def _per_asset_with_latest(clean: Clean, settings: Settings) -> DataFrame:
 
 def portfolio_kpis(clean: Clean, settings: Settings = DEFAULT) -> DataFrame:
     """The nine KPIs as one numeric row, spend credited to the cost row's asset."""
-    rows_df = _per_asset_with_latest(clean, settings)
+    _, life_consumed = lifecycle_columns(F.col("install_date"), F.col("expected_life_years"), settings.as_of)
+    rows_df = _per_asset_with_latest(clean, "replacement_value_aud", life_consumed.alias("life_consumed_pct"))
     score = F.col("latest_condition_score")
     poor = F.count_if(score < F.lit(settings.poor_below))
     rows = F.count(F.lit(1))
@@ -131,7 +131,7 @@ def asset_type_summary(base: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 def asset_type_kpis(clean: Clean, settings: Settings = DEFAULT) -> DataFrame:
     """Analyst per-type KPIs with spend credited to the cost row's asset, no site join."""
-    rows_df = _per_asset_with_latest(clean, settings)
+    rows_df = _per_asset_with_latest(clean, "asset_type")
     score = F.col("latest_condition_score")
     return (
         rows_df.groupBy("asset_type")

@@ -42,36 +42,22 @@ def annual_condition_snapshot(clean: Clean, first_year: int = 2019, last_year: i
 
     An asset's state at a year end is the lowest score recorded on its latest
     scored inspection date up to then.  Inspections are reduced to one row per
-    (asset, date), then to the last scored date per (asset, year bucket); the
-    state is carried forward across a seven-row year grid per asset.
+    (asset, date), then to one row per asset with its state at every year end.
     """
+    day = F.col("inspection_date")
     per_day = (
-        clean.inspections.where(F.col("inspection_date").isNotNull() & F.col("condition_score").isNotNull())
+        clean.inspections.where(day.isNotNull() & F.col("condition_score").isNotNull())
         .groupBy("asset_id", "inspection_date")
         .agg(F.min("condition_score").alias("day_score"))
     )
-    bucket = F.greatest(F.year("inspection_date"), F.lit(first_year))
-    per_bucket = (
-        per_day.where(F.year("inspection_date") <= last_year)
-        .groupBy("asset_id", bucket.alias("year"))
-        .agg(F.max_by("day_score", "inspection_date").alias("year_score"))
-    )
+    ends = [F.lit(dt.date(year, 12, 31)) for year in range(first_year, last_year + 1)]
+    states = F.array(*[
+        F.struct(end.alias("year_end"), F.max_by("day_score", F.when(day <= end, day)).alias("state")) for end in ends
+    ])
+    per_asset = per_day.groupBy("asset_id").agg(states.alias("states"))
     assets = clean.assets.select("asset_id", "asset_type")
-    grid = (
-        per_bucket.select("asset_id")
-        .distinct()
-        .select("asset_id", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
-    )
-    carried = grid.join(per_bucket, ["asset_id", "year"], "left").withColumn(
-        "state",
-        F.last("year_score", ignorenulls=True).over(
-            Window.partitionBy("asset_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    rows = carried.where(F.col("state").isNotNull()).join(assets, "asset_id", "inner")
-    return rows.groupBy(
-        F.make_date(F.col("year"), F.lit(12), F.lit(31)).alias("year_end"), "asset_type"
-    ).agg(
+    rows = per_asset.join(assets, "asset_id").select("asset_type", F.inline("states")).where(F.col("state").isNotNull())
+    return rows.groupBy("year_end", "asset_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("assets"),
         exact_mean(F.col("state")).alias("avg_score"),
         F.count_if(F.col("state") < F.lit(settings.poor_below)).cast("bigint").alias("poor_assets"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import Clean
+from ..session import work_dir
 from ..settings import DEFAULT, Settings
 
 NUMERIC_FEATURES = [
@@ -103,16 +104,13 @@ def reactive_labels(clean: Clean, cutoff: dt.date) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES]
-    )
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="raw_features"
-    )
+    indexed, encoded = ([f"{c}_{kind}" for c in CATEGORICAL_FEATURES] for kind in ("idx", "vec"))
+    indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded)
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + encoded, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=indexers + [encoder, assembler, scaler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, lr])
 
 
 def training_set(clean: Clean, cutoff: dt.date) -> DataFrame:
@@ -130,11 +128,13 @@ def reactive_work_forecast(clean: Clean, settings: Settings = DEFAULT, threshold
     """Probability of unplanned work in the twelve months after ``as_of`` for every asset.
 
     Also reports the model's area under the ROC curve on held-out assets at
-    the training cutoff, so a reader can judge the scores.
+    the training cutoff, so a reader can judge the scores.  The labelled
+    features are written once: each step of the fit reads them again.
     """
-    train_cutoff = _shift_years(settings.as_of, -1)
-    labelled = training_set(clean, train_cutoff)
-    train, test = holdout_split(labelled)
+    spark = clean.assets.sparkSession
+    path = work_dir(spark, "reactive-forecast")
+    training_set(clean, _shift_years(settings.as_of, -1)).write.parquet(path)
+    train, test = holdout_split(spark.read.parquet(path))
     model = _pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     scored = model.transform(asset_features(clean, settings.as_of))
