@@ -15,6 +15,7 @@ from .operators import reports as RP
 from .operators import rollups as RU
 from .operators import rules as RL
 from .operators import audits as AU
+from .operators import outcomes as OC
 from .operators import trends as TR
 from .operators import statistics as ST
 from .plans import dashboard as DB
@@ -352,3 +353,21 @@ def renewal_program_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between inspections per asset type, to set inspection cycles."""
     return TR.inspection_interval_stats(clean(spark, data_dir))
+
+
+# Outcomes of work ----------------------------------------------------------
+
+
+def condition_after_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition before and after major work per asset type, to judge what the work achieves."""
+    return OC.condition_after_work(clean(spark, data_dir))
+
+
+def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects that keep needing unplanned work, with its cost: candidates for renewal."""
+    return OC.repeat_repairs(clean(spark, data_dir))
+
+
+def asset_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depreciation, written-down value and capital spend per fiscal year and asset type."""
+    return OC.asset_valuation_report(clean(spark, data_dir))

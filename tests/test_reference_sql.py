@@ -11,6 +11,7 @@ import pytest
 
 from kerbside import jobs
 from kerbside.operators import cleaning_sql as CS
+from kerbside.operators import outcomes_sql as OS
 from kerbside.operators import reports_sql as PS
 from kerbside.operators import rollups_sql as RS
 from kerbside.operators import rules_sql as LS
@@ -64,6 +65,8 @@ CASES = {
     "top_reactive_assets_by_suburb": TS.TOP_REACTIVE_ASSETS_BY_SUBURB_SQL,
     "inspection_overdue": TS.INSPECTION_OVERDUE_SQL,
     "maintenance_spend_ratio": TS.MAINTENANCE_SPEND_RATIO_SQL,
+    "condition_after_work": OS.CONDITION_AFTER_WORK_SQL,
+    "repeat_repairs": OS.REPEAT_REPAIRS_SQL,
 }
 
 ORDERED = {

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from kerbside.operators import reports, rollups, rules, trends
+from kerbside.operators import outcomes, reports, rollups, rules, trends
 from kerbside.operators.cleaning import clean_all
 from kerbside.sources.extracts import Extracts
 from kerbside.sources.schemas import SCHEMAS
@@ -108,3 +108,15 @@ def test_cost_rollup_reads_only_its_columns(spark, small_dir):
 def test_inspection_intervals(clean):
     got = {r.asset_type: tuple(r)[1:] for r in trends.inspection_interval_stats(clean).collect()}
     assert got == {"Bridge": (1, 1, 1, 1), "Road Segment": (1, 1, 1096, 1096)}
+
+
+def test_asset_valuation(clean):
+    """The bridge is 49.3 of 60 years old at the end of FY2025; the pier has no date, value or life."""
+    got = {(r.fiscal_year, r.asset_type): r for r in outcomes.asset_valuation_report(clean).collect()}
+    assert len(got) == 12
+    bridge, road, pier = (got["FY2025", kind] for kind in ("Bridge", "Road Segment", "Jetty"))
+    assert bridge.gross_value_aud == D("1000.00") and bridge.renewal_ratio_pct == 0
+    assert bridge.written_down_aud == pytest.approx(1000 * (1 - 17995 / 365.25 / 60))
+    assert bridge.depreciation_aud == pytest.approx(1000 * 365 / 365.25 / 60)
+    assert (road.valued_assets, got["FY2023", "Road Segment"].valued_assets) == (1, 0)
+    assert (pier.valued_assets, pier.unvalued_assets, pier.renewal_ratio_pct) == (0, 1, None)
