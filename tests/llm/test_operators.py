@@ -89,6 +89,23 @@ def test_shards(docs, nothing, monkeypatch):
     assert shard_documents(nothing, 4).count() == 0
 
 
+def test_cuts_are_exact_and_few_ranges_are_read_beside_a_large_group(spark, monkeypatch):
+    rng, ranges, read = random.Random(4), sharding._ranges, []
+    groups = sorted({rng.getrandbits(64) - (1 << 63): rng.randint(50, 150) for _ in range(60_000)}.items())
+    large = groups[20_000] = (groups[20_000][0], 3_000_000)
+    monkeypatch.setattr(sharding, "FIRST_BITS", 10)
+    monkeypatch.setattr(sharding, "_ranges", lambda *a: read.append(ranges(*a)) or read[-1])
+    found, others = sharding.large_groups(spark.createDataFrame(groups, "text_hash long, size long"))
+    places, held = sharding.dealt(found, 6)
+    assert found == [large] and places == {large[0]: 5} and held == [0] * 5 + [3_000_000]
+    starts = sharding.shard_starts(others, held)
+    groups.remove(large)
+    sums = [0, *np.cumsum([size for _, size in groups]).tolist()]
+    ends = sharding.fill(sums, sharding.least_capacity(sums, 5), [0] * 5)
+    assert starts == [groups[end][0] for end in ends[:-1]]
+    assert sum(map(len, read)) < 10_000
+
+
 def test_quality_counts(spark, nothing):
     text = "a b c a b c x\n\nsame line\nsame line\n#1 | \x0bé"
     got = quality_filter(spark.createDataFrame([(1, text), (2, None)], "doc_id int, text string")).collect()
