@@ -106,6 +106,14 @@ def test_cuts_are_exact_and_few_ranges_are_read_beside_a_large_group(spark, monk
     assert sum(map(len, read)) < 10_000
 
 
+def test_all_shards_are_used_beside_a_large_group(spark):
+    texts = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "the same text in many rows")
+                                     .otherwise(F.format_string("text number %015d", "id")).alias("text"))
+    sizes = [r.size for r in shard_documents(texts, 24).groupBy("shard").agg(F.sum("size").alias("size"))
+             .orderBy("size").collect()]
+    assert len(sizes) == 24 and sizes[-1] == 2000 * 34 and sizes[-2] - sizes[0] <= 100
+
+
 def test_quality_counts(spark, nothing):
     text = "a b c a b c x\n\nsame line\nsame line\n#1 | \x0bé"
     got = quality_filter(spark.createDataFrame([(1, text), (2, None)], "doc_id int, text string")).collect()
