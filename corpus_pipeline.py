@@ -62,10 +62,11 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in the token files."""
+    """Place, length and checksum of every document in the token files, which keep the stored order of ``docs``."""
     _limit_batches(spark)
     path = work_dir(spark, "token-files")
-    write_token_files(docs, path, tokenizer_file(), END_ID)
+    stored_order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    write_token_files(docs, path, tokenizer_file(), END_ID, stored_order)
     return read_token_files(spark, path, with_ids=False)
 
 

@@ -13,14 +13,14 @@ import hashlib
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -164,16 +164,23 @@ def _blocks(tokenizer_file: str, end_id: int, dictionary: bytes):
     return rows
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Write the ids of every text of ``docs``, ``end_id`` last, in ascending ``doc_id`` order.
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
+                      order: Sequence[Column] = ()) -> None:
+    """Write the ids of every text of ``docs``, ``end_id`` last, in ascending order of the columns ``order``.
 
-    A null text is empty.  Rows without an id come first; rows that share an id stay together.
+    Without these, documents stand by ``doc_id``: rows without an id come first, and rows that share one stay
+    together.  A null text is empty.
     """
     from tokenizers import Tokenizer
 
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     dictionary = trained_dictionary(texts, tokenizer_file)
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    if order:
+        keys = [f"_order_{k}" for k in range(len(order))]
+        ranged = docs.select("doc_id", "text", *(c.alias(k) for c, k in zip(order, keys, strict=True)))
+        ordered = ranged.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
+    else:
+        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(_blocks(tokenizer_file, end_id, dictionary), _BLOCKS).write.parquet(f"{path}/blocks")
     dtype = id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
     spark.createDataFrame([(hashlib.sha256(dictionary).hexdigest(), bytearray(dictionary), dtype)],

@@ -205,3 +205,13 @@ def test_pipeline_stages(spark, small_dir, nothing):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs, before = stage(spark, docs, small_dir).cache(), docs.count()
         assert docs.columns == corpus_pipeline.COLUMNS and 0 < docs.count() <= 3 * before, name
+
+
+def test_token_files_keep_the_training_order(spark, tmp_path):
+    import corpus_pipeline
+
+    ids = random.Random(3).sample(range(400), 400) + [7, 9]
+    docs = spark.createDataFrame([(k, i, f"text {i}") for k, i in enumerate(ids)], "at long, doc_id long, text string")
+    docs.repartitionByRange(5, "at").sortWithinPartitions("at").drop("at").write.parquet(str(tmp_path / "mixed"))
+    got = corpus_pipeline.tokenized(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r.doc_id for r in got.orderBy("start").collect()] == ids
