@@ -110,7 +110,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        ).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when at least ``percent`` of the union of their

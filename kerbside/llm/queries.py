@@ -30,7 +30,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near copies of every document, and whether it is the one to keep."""
-    return near_duplicates(_table(spark, data_dir, "documents"))
+    return near_duplicates(_table(spark, data_dir, "documents"), percent=85)
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

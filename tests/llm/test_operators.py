@@ -215,3 +215,14 @@ def test_token_files_keep_the_training_order(spark, tmp_path):
     docs.repartitionByRange(5, "at").sortWithinPartitions("at").drop("at").write.parquet(str(tmp_path / "mixed"))
     got = corpus_pipeline.tokenized(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
     assert [r.doc_id for r in got.orderBy("start").collect()] == ids
+
+
+def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
+    import corpus_pipeline
+
+    words = [f"word{k}" for k in range(104)]
+    edited = [*words[:50], "other", *words[51:]]  # 95 of 105 shingles are common
+    edited[20] = "another"  # 90 of 110
+    rows = [(1, " ".join(words), "en", "s", 0), (2, " ".join(edited), "en", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.deduplicated(spark, docs, "").collect()] == [1]
