@@ -106,9 +106,10 @@ def repeats_needed(length: int) -> int:
     """Walks after which a window at the limit has met its item with the target probability.
 
     A single edit throws the two walks apart for a few steps until they meet
-    again, about four steps for each edit here.
+    again: about four steps, and one more for every 40 words of the item, as
+    walks that are late after one edit often miss each other at the next.
     """
-    apart = min(0.75, 4 * allowed_edits(length) / (2 * length))
+    apart = min(0.75, (4 + length / 40) * allowed_edits(length) / (2 * length))
     return math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - (1 - apart) ** SAMPLED))
 
 
@@ -133,7 +134,11 @@ class BenchmarkIndex:
                 self.bands[-1].append(n)
             else:
                 self.bands.append([n])
-        self.keys = [self._filed(r) for r in range(max(map(repeats_needed, self.classes), default=0))]
+        # Walks through the windows of a band, by its shortest length.
+        self.walks = np.zeros(max(self.classes, default=0) + 1, np.int64)
+        for band in self.bands:
+            self.walks[band[0]] = max(map(repeats_needed, band))
+        self.keys = [self._filed(r) for r in range(self.walks.max())]
 
     def _filed(self, repeat: int) -> tuple[np.ndarray, np.ndarray]:
         whole = np.array([len(codes) for _, codes in self.items])
@@ -157,9 +162,10 @@ class BenchmarkIndex:
             reach = lengths[-1] + allowed_edits(lengths[-1]) - 1
             ahead = np.full(len(known), count[-1])
             ahead[: max(0, len(count) - reach)] = count[reach:][: len(known)]
-            near = np.flatnonzero(ahead - count[:-1] >= pairs_left(lengths[0]))
+            least = min(map(pairs_left, lengths))  # a longer item may keep fewer pairs than a shorter one
+            near = np.flatnonzero(ahead - count[:-1] >= least)
             ends = np.minimum(near + reach + 1, first[np.searchsorted(first, near, "right")])
-            enough = count[np.maximum(ends - 1, near)] - count[near] >= pairs_left(lengths[0])
+            enough = count[np.maximum(ends - 1, near)] - count[near] >= least
             windows.append((near[enough], ends[enough], np.full(np.count_nonzero(enough), lengths[0])))
         if not sum(len(w[0]) for w in windows):
             return set()
@@ -172,9 +178,14 @@ class BenchmarkIndex:
         best: dict[tuple[int, int], int] = {}
         tried = set()
         for repeat, (keys, items) in enumerate(self.keys):
-            found = _keys(codes, starts, np.minimum(ends, starts + lengths), lengths, repeat)
+            going = np.flatnonzero(self.walks[lengths] > repeat)
+            if not len(going):
+                break
+            walked = lengths[going]
+            found = _keys(codes, starts[going], np.minimum(ends[going], starts[going] + walked), walked, repeat)
             low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-            met = [(w, k) for w in np.flatnonzero(high > low).tolist() for k in items[low[w]: high[w]].tolist()]
+            met = [(int(going[w]), k) for w in np.flatnonzero(high > low).tolist()
+                   for k in items[low[w]: high[w]].tolist()]
             # Windows that begin as the item does come first: an unedited quote settles the item for its text.
             for alike in (True, False):
                 new = [m for m in met if (codes[starts[m[0]]] == self.items[m[1]][1][0]) == alike

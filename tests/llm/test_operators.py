@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import language, sharding, token_files
-from kerbside.llm.decontamination import with_leaks
+from kerbside.llm.decontamination import BenchmarkIndex, with_leaks, word_codes
 from kerbside.llm.line_dedup import deduplicated_lines
 from kerbside.llm.mixing import mix_sources, training_order
 from kerbside.llm.near_duplicates import near_duplicates
@@ -188,6 +188,24 @@ def test_leaks(spark, nothing):
     assert with_leaks(nothing, items).count() == 0
 
 
+def test_quotes_at_the_edit_limit_are_found():
+    """Made-up quotes with a fifth of their words replaced, none of these adjacent or at an end."""
+    rng = random.Random(6)
+    items = [(k, " ".join(f"w{rng.randrange(20_000)}" for _ in range((19, 20, 39, 40, 49, 50)[k % 6]))) for k in range(600)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        edits = len(words) // 5
+        for k, spot in enumerate(sorted(rng.sample(range(len(words) - 1 - edits), edits))):
+            words[spot + k + 1] = f"x{rng.randrange(10**9)}"
+        texts.append(f"before {' '.join(words)} after ".encode())
+    index = BenchmarkIndex(items)
+    found = index.matches(*word_codes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])))
+    assert len({text for text, k, _ in found if text == k}) >= 0.99 * len(items)
+    short = np.frombuffer(items[0][1].encode(), np.uint8)  # its windows need fewer walks than the index has
+    assert index.matches(*word_codes(short, np.array([0, len(short)]))) == {(0, 0, 0)}
+
+
 def test_language_on_held_out_texts(spark, mid_dir, docs, nothing):
     table = spark.read.parquet(f"{mid_dir}/documents.parquet")
     model = language.train(table.where("doc_id % 5 <> 0"))
