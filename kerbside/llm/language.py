@@ -26,8 +26,9 @@ FOUND = ["lang_pred", "score", "rejected"]
 # The model is fitted on about this many labelled texts of each language.
 TEXTS_PER_LANGUAGE = 500
 CLUSTERS = 4
-# A text is rejected below this share of the least typical similarity (first percentile) in its cluster.
-REJECT_SHARE = 0.05
+# A text is rejected below this share of the least typical similarity (first percentile) in its cluster.  Shorter texts
+# than LONG_TEXT bytes are less similar to any centroid, about as the cube root of their length.
+REJECT_SHARE, LONG_TEXT = 0.7, 1000
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -130,7 +131,9 @@ def _classified(model: LanguageModel, text: int):
                 judged = counts.any(axis=1)  # a text of one or two characters tells nothing
                 languages.extend(names[best])
                 scores.extend(np.where(known, score.clip(0, 1), 0).tolist())
-                rejected.extend((~known | judged & (score < limits[best])).tolist())
+                length = np.expm1(counts).sum(axis=1)
+                least = limits[best] * np.cbrt(np.minimum(1, length / LONG_TEXT))
+                rejected.extend((~known | judged & (score < least)).tolist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(rejected, pa.bool_())], [*batch.schema.names, *FOUND])

@@ -216,6 +216,15 @@ def test_language_on_held_out_texts(spark, mid_dir, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, language.train(nothing)).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_rejected_and_short_texts_stay(spark, mid_dir):
+    table = spark.read.parquet(f"{mid_dir}/documents.parquet").where("n_chars > 300")
+    rejected = F.avg(F.col("rejected").cast("int"))
+    model = language.train(table.where("lang <> 'es'"))
+    assert language.identify(table.where("lang = 'es'"), model).agg(rejected).first()[0] > 0.9
+    short = table.where("doc_id % 5 = 0").withColumn("text", F.substring("text", 1, 60))
+    assert language.identify(short, language.train(table.where("doc_id % 5 <> 0"))).agg(rejected).first()[0] < 0.05
+
+
 def test_pipeline_stages(spark, small_dir, nothing):
     import corpus_pipeline
 
