@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -129,13 +129,16 @@ def reactive_work_forecast(clean: Clean, settings: Settings = DEFAULT, threshold
 
     Also reports the model's area under the ROC curve on held-out assets at
     the training cutoff, so a reader can judge the scores.  The labelled
-    features are written once: each step of the fit reads them again.
+    features are written once: each step of the fit reads them again.  The
+    fitted model is saved and loaded, which leaves its training summary
+    behind: the summary holds the session, and tasks can't always receive it.
     """
     spark = clean.assets.sparkSession
     path = work_dir(spark, "reactive-forecast")
-    training_set(clean, _shift_years(settings.as_of, -1)).write.parquet(path)
-    train, test = holdout_split(spark.read.parquet(path))
-    model = _pipeline().fit(train)
+    training_set(clean, _shift_years(settings.as_of, -1)).write.parquet(f"{path}/features")
+    train, test = holdout_split(spark.read.parquet(f"{path}/features"))
+    _pipeline().fit(train).save(f"{path}/model")
+    model = PipelineModel.load(f"{path}/model")
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     scored = model.transform(asset_features(clean, settings.as_of))
     p = vector_to_array("probability")[1]

@@ -57,7 +57,8 @@ def test_reactive_labels_brute_force(spark, mid_dir):
     assert got == {r[0] for r in rows}
 
 
-def test_reactive_work_forecast(spark, mid_dir):
+def test_reactive_work_forecast(spark, small_dir, mid_dir):
+    jobs.raw_extract_load(spark, small_dir)  # observes row counts, which the session remembers from then on
     df = jobs.reactive_work_forecast(spark, mid_dir)
     rows = df.collect()
     assets = jobs.clean_assets(spark, mid_dir).count()
