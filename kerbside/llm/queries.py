@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.joins import skew_join
+from kerbside.llm.clusters import cluster_vectors
 from kerbside.llm.decontamination import with_leaks
+from kerbside.llm.hard_negatives import hard_negatives
 from kerbside.llm.language import identify, train
 from kerbside.llm.line_dedup import repeated_lines
 from kerbside.llm.mixing import mix_sources
@@ -104,3 +106,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(sized, cut, ["text_hash"], "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none)
         .alias("n_spans"), F.coalesce("rest", "whole").alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of eight centroids for every embedding, and how tight its cluster is."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh carries a label that is off by one, as label noise."""
+    rows = _table(spark, data_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
