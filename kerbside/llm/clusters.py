@@ -24,20 +24,17 @@ def integer_vectors(df: DataFrame, id_column: str, vector_column: str, size: int
 
 def _nearest(centroids: list[list[int]]) -> Column:
     """``distance, cluster`` of the nearest centroid; of equally near ones, that with the smallest number."""
-    def distance(centroid: list[int]) -> Column:
-        literal = F.array(*[F.lit(c).cast("long") for c in centroid])
-        squares = F.zip_with("point", literal, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
-
-    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(k).alias("cluster"))
-                                 for k, c in enumerate(centroids)]))
+    squares = "zip_with(point, array({}), (a, b) -> (a - b) * (a - b))"
+    found = [f"struct(aggregate({squares.format(', '.join(f'{x}L' for x in centroid))}, 0L, (total, square) -> total + square)"
+             f" AS distance, {k} AS cluster)" for k, centroid in enumerate(centroids)]
+    return F.expr(f"array_min(array({', '.join(found)}))")
 
 
 def _moved(points: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Each centroid at the floored mean of the vectors nearest to it; one without vectors stays."""
     size = len(centroids[0])
     sums = points.select(_nearest(centroids)["cluster"].alias("cluster"), "point").groupBy("cluster").agg(
-        F.count("*").alias("n"), *[F.sum(F.get("point", F.lit(i))).alias(f"s{i}") for i in range(size)])
+        F.count("*").alias("n"), *[F.expr(f"sum(point[{i}]) AS s{i}") for i in range(size)])
     moved = list(centroids)
     for row in sums.collect():  # one row a cluster
         moved[row["cluster"]] = [row[f"s{i}"] // row["n"] for i in range(size)]
