@@ -18,6 +18,7 @@ from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality import quality_filter
 from kerbside.llm.sharding import shard_documents
 from kerbside.llm.substrings import repeated_strings
+from kerbside.llm.text_model import score_texts
 from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.llm.url_rules import SITE_RULES, WORD_RULES, filter_urls
 from kerbside.session import work_dir
@@ -118,3 +119,9 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _table(spark, data_dir, "embeddings")
     noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(rows.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model and a word model that saw six sevenths of them."""
+    return score_texts(_table(spark, data_dir, "documents"),
+                       F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
