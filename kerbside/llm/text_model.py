@@ -26,8 +26,8 @@ from kerbside.llm.tables import stored
 from kerbside.llm.text import FOLDED_CODES, ByteHashes, pieces, slices, words
 
 DEPTH = 5
-BLOCK_BYTES = 1 << 25
-WINDOW = 1 << 20
+BLOCK_BYTES = 1 << 26
+WINDOW = 1 << 19
 CHUNK = 1 << 20
 # Symbols are the 256 bytes and the end of the text.
 END, SYMBOLS, BITS = 256, 257, 9
@@ -82,28 +82,41 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _block(batches: list[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct key of the texts with its count in the training texts, and one with the texts."""
-    table = pa.Table.from_batches(batches).combine_chunks()
-    held = table.column("held_out").to_numpy()
-    found, size = [], 0
-    for owner, key in _keys(table.column("text")):
-        out = held[owner]
-        unique, n = np.unique(key[~out], return_counts=True)
-        others = np.unique(key[out])
-        found += [(unique, n), (others, np.zeros(len(others), np.int64))]
-        size += len(unique) + len(others)
-        if size > 4 * CHUNK:
-            found = [_summed(*map(np.concatenate, zip(*found, strict=True)))]
-            size = len(found[0][0]) - CHUNK
-    keys, counts = _summed(*map(np.concatenate, zip(*found, strict=True)))
-    for a in range(0, len(keys), CHUNK // 8):
-        part = keys[a: a + CHUNK // 8]
-        yield _block_rows(number, part, counts[a: a + CHUNK // 8], pa.nulls(len(part), pa.binary()))
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    yield _block_rows(number, [None], [None], pa.array([sink.getvalue().to_pybytes()], pa.binary()))
+class _Block:
+    """Texts, kept compressed, and their distinct keys with counts in the training texts."""
+
+    def __init__(self, schema: pa.Schema):
+        self.sink = pa.BufferOutputStream()
+        self.writer = pa.ipc.new_stream(self.sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
+        self.size, self.found, self.waiting = 0, [], 0
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        self.writer.write_batch(batch)
+        self.size += batch.column("text").nbytes
+        held = batch.column("held_out").to_numpy(zero_copy_only=False)
+        for owner, key in _keys(batch.column("text")):
+            out = held[owner]
+            seen, n = np.unique(key[~out], return_counts=True)
+            others = np.unique(key[out])
+            self.found += [(seen, n), (others, np.zeros(len(others), np.int64))]
+            self.waiting += len(seen) + len(others)
+            if self.waiting > CHUNK:
+                self._merge()
+
+    def _merge(self) -> None:
+        self.found, self.waiting = [_summed(*map(np.concatenate, zip(*self.found, strict=True)))], 0
+
+    def rows(self, number: int) -> Iterator[pa.RecordBatch]:
+        """A row for each key and one with the texts."""
+        self._merge()
+        keys, counts = self.found[0]
+        for a in range(0, len(keys), CHUNK // 8):
+            part = keys[a: a + CHUNK // 8]
+            yield _block_rows(number, part, counts[a: a + CHUNK // 8], pa.nulls(len(part), pa.binary()))
+        self.writer.close()
+        texts = pa.BinaryArray.from_buffers(pa.large_binary(), 1, [
+            None, pa.py_buffer(np.array([0, self.sink.tell()])), self.sink.getvalue()])
+        yield _block_rows(number, [None], [None], texts.cast(pa.binary()))
 
 
 def _block_rows(number: int, keys, counts, texts: pa.Array) -> pa.RecordBatch:
@@ -112,15 +125,15 @@ def _block_rows(number: int, keys, counts, texts: pa.Array) -> pa.RecordBatch:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+    number, block = TaskContext.get().partitionId() << 32, None
     for batch in pieces(batches):
-        held.append(batch)
-        size += batch.column("text").nbytes
-        if size >= BLOCK_BYTES:
-            yield from _block(held, number)
-            number, held, size = number + 1, [], 0
-    if held:
-        yield from _block(held, number)
+        block = block or _Block(batch.schema)
+        block.add(batch)
+        if block.size >= BLOCK_BYTES:
+            yield from block.rows(number)
+            number, block = number + 1, None
+    if block:
+        yield from block.rows(number)
 
 
 def log_probabilities(asked: np.ndarray, keys: np.ndarray, counts: np.ndarray, short: tuple) -> np.ndarray:
@@ -194,24 +207,29 @@ def _valued(short: tuple) -> Callable:
 def _scored(tokens: int, kinds: int) -> Callable:
     """Scores of one block's texts from the values of its keys."""
     def block(texts: pa.Table, values: pa.Table) -> pa.Table:
-        docs = pa.ipc.open_stream(texts.column("texts")[0].as_buffer()).read_all().combine_chunks()
         keys, found = values.column("key").to_numpy(), values.column("value").to_numpy()
         order = np.argsort(keys)
         keys, found = keys[order], found[order]
-        n_tokens, n_known = np.zeros(len(docs), np.int64), np.zeros(len(docs), np.int64)
-        base, score = np.zeros(len(docs)), np.zeros(len(docs))
+        with pa.ipc.open_stream(texts.column("texts")[0].as_buffer()) as batches:
+            return pa.Table.from_batches([scores(batch, keys, found) for batch in batches])
+
+    def scores(docs: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        size = len(docs)
+        n_tokens, n_known = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        base, score = np.zeros(size), np.zeros(size)
         for owner, key in _keys(docs.column("text")):
             if not len(key):
                 continue
             value = found[np.searchsorted(keys, key)]
             if key[0] < 0:
-                n_tokens += np.bincount(owner, minlength=len(docs))
-                n_known += np.bincount(owner[value > 0], minlength=len(docs))
-                base += np.bincount(owner, np.log10((value + 1) / (tokens + kinds + 1)), len(docs))
+                n_tokens += np.bincount(owner, minlength=size)
+                n_known += np.bincount(owner[value > 0], minlength=size)
+                base += np.bincount(owner, np.log10((value + 1) / (tokens + kinds + 1)), size)
             else:
-                score += np.bincount(owner, value, len(docs))
-        return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": n_tokens,
-                         "n_known": n_known, "train_tokens": np.full(len(docs), tokens), "base_score": base, "score": score})
+                score += np.bincount(owner, value, size)
+        return pa.RecordBatch.from_pydict({
+            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": n_tokens, "n_known": n_known,
+            "train_tokens": np.full(size, tokens), "base_score": base, "score": score})
     return block
 
 
@@ -226,8 +244,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text is empty: it has an end and no words.  Where ``held_out`` is null
     the row is held out.  Repeated rows and rows without an id are scored and
     counted each on their own.  Without training texts every symbol is equally
-    likely.  Other columns of ``docs`` don't matter, whatever their names.  Words are told apart by
-    63-bit hashes.
+    likely.  A long text is handled in windows.  Other columns of ``docs`` don't
+    matter, whatever their names.  Words are told apart by 63-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(True)).alias("held_out"),
                         F.coalesce("text", F.lit("")).alias("text"))
