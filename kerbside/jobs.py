@@ -15,12 +15,16 @@ from .operators import reports as RP
 from .operators import rollups as RU
 from .operators import rules as RL
 from .operators import audits as AU
+from .operators import lifetimes as LT
 from .operators import outcomes as OC
+from .operators import profiling as PF
 from .operators import trends as TR
 from .operators import statistics as ST
 from .plans import dashboard as DB
 from .plans import forecast as FC
 from .plans import loading as LD
+from .plans import packages as PK
+from .plans import record_versions as RV
 from .plans import renewal as RN
 from .session import work_dir
 from .settings import DEFAULT
@@ -371,3 +375,32 @@ def repeat_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depreciation, written-down value and capital spend per fiscal year and asset type."""
     return OC.asset_valuation_report(clean(spark, data_dir))
+
+
+def spend_by_record_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by the status each asset had on the cost date, to find money spent on retired or disposed assets."""
+    x = extracts(spark, data_dir)
+    return RV.spend_by_record_version(C.clean_all(x), x.asset_register, DEFAULT)
+
+
+# Planning ------------------------------------------------------------------
+
+
+def renewal_work_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets due for renewal that lie close together, bundled so that crews are booked once."""
+    return PK.renewal_work_packages(clean(spark, data_dir), DEFAULT)
+
+
+def condition_state_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected assets in each condition state until 2035, from the moves seen between inspections."""
+    return LT.condition_state_forecast(clean(spark, data_dir))
+
+
+def time_to_poor_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long assets stay out of poor condition, to time inspections and renewals."""
+    return LT.time_to_poor_condition(clean(spark, data_dir), DEFAULT)
+
+
+def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and invalid values of every column of the raw extracts."""
+    return PF.extract_quality_report(extracts(spark, data_dir))
