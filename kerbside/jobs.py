@@ -24,6 +24,7 @@ from .plans import dashboard as DB
 from .plans import forecast as FC
 from .plans import loading as LD
 from .plans import packages as PK
+from .plans import program as PG
 from .plans import record_versions as RV
 from .plans import renewal as RN
 from .session import work_dir
@@ -404,3 +405,8 @@ def time_to_poor_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and invalid values of every column of the raw extracts."""
     return PF.extract_quality_report(extracts(spark, data_dir))
+
+
+def renewal_program_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renewals that remove the most priority within each program's budget."""
+    return PG.renewal_program_optimum(base(spark, data_dir))
