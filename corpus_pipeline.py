@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.sizing import broadcast_if_small
+from kerbside.functions.tables import stored
 from kerbside.llm.decontamination import with_leaks
 from kerbside.llm.language import identify, train
 from kerbside.llm.mixing import mix_sources, training_order
 from kerbside.llm.near_duplicates import BROADCAST_ROWS, near_duplicates
 from kerbside.llm.queries import END_ID, tokenizer_file
-from kerbside.llm.tables import stored
 from kerbside.llm.token_files import read_token_files, write_token_files
 from kerbside.session import work_dir
 
