@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kerbside.llm.tables import keeping_columns
 from kerbside.llm.text import FOLDED_CODES, ByteHashes, mixed, pieces, slices
 
 # Share of an item's words that may be edited, and items per pass over the documents.
@@ -228,6 +229,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each searched for in all documents, so any number of them fits.  A column
     ``leaks`` of ``docs`` is replaced.
     """
+    return keeping_columns(docs, ["text"], ["leaks"], lambda plain: _marked(plain, benchmark))
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = "array<struct<item_id:bigint,n_edits:int,n_words:int>>"
     marked = docs.withColumn("leaks", F.array().cast(kind))
 

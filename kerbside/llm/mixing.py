@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kerbside.llm.tables import keeping_columns
 from kerbside.llm.text import WORD_GAP
 
 # Weights over equal phases of training, dealt to the sources in order; their means are 5, 2 and 1.
@@ -68,12 +69,17 @@ def mix_sources(docs: DataFrame, schedules=None, max_repeats: int = MAX_REPEATS)
     Null sources are one source.  Null texts and texts without words have size
     0 and are never taken.  Columns of the same names are replaced.
     """
+    return keeping_columns(docs, ["doc_id", "text", "source"], ["size", "source_size", "target", "taken", "copies"],
+                           lambda plain: _mixed(plain, schedules or SCHEDULES, max_repeats))
+
+
+def _mixed(docs: DataFrame, schedules, max_repeats: int) -> DataFrame:
     sized = docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(WORD_GAP.replace("[", "[^"))), F.lit(0)).cast("long"),
         "_order": F.xxhash64("doc_id", "text"),
         "_named": F.col("source").isNotNull(), "_source": F.coalesce("source", F.lit("")),
     }).withColumn("_bucket", F.floor(F.shiftrightunsigned("_order", 40) * BUCKETS / (1 << 24)).cast("int"))
-    demand = source_demand(sized.select("source", "size"), schedules or SCHEDULES, max_repeats).withColumns(
+    demand = source_demand(sized.select("source", "size"), schedules, max_repeats).withColumns(
         {"_named": F.col("source").isNotNull(), "_source": F.coalesce("source", F.lit(""))}).drop("source")
     before = Window.partitionBy("_named", "_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sized.groupBy("_named", "_source", "_bucket").agg(F.sum("size").alias("words"))
@@ -81,8 +87,7 @@ def mix_sources(docs: DataFrame, schedules=None, max_repeats: int = MAX_REPEATS)
               .join(demand, ["_named", "_source"]))
     inside = (Window.partitionBy("_named", "_source", "_bucket").orderBy("_order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (sized.drop("source_size", "target", "taken", "copies")
-              .withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    placed = (sized.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(starts, ["_named", "_source", "_bucket"]))
 
     def copy(k):
@@ -92,8 +97,7 @@ def mix_sources(docs: DataFrame, schedules=None, max_repeats: int = MAX_REPEATS)
 
     copies = F.filter(F.array(*(copy(F.lit(k)) for k in range(max_repeats))), lambda c: c["words"] > 0)
     return (placed.withColumn("copies", copies)
-            .withColumn("taken", F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"]))
-            .drop("_order", "_named", "_source", "_bucket", "_start", "_inside", "shares"))
+            .withColumn("taken", F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"])))
 
 
 def training_order(mixed: DataFrame, columns: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.joins import skew_join
 from kerbside.functions.sizing import broadcast_if_small
-from kerbside.llm.tables import components, stored
+from kerbside.functions.tables import components, stored
 from kerbside.llm.text import mixed, pieces, shingle_sets
 
 SKETCH_SIZE = 32

@@ -37,9 +37,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's url."""
+    """Host, path, site rule and verdict of every page's url; where a word decides instead, the word."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, SITE_RULES + WORD_RULES).select("page_id", "host", "path", "rule", "verdict")
+    by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
+    return filter_urls(pages, SITE_RULES + WORD_RULES).select(
+        "page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict",
+        F.when(~by_site, F.col("rule")).alias("word"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.joins import skew_join
+from kerbside.llm.tables import keeping_columns
 
 TOKEN_GAP = "[^a-z0-9]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -85,10 +86,14 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow")
     ``://`` has an empty host and path and takes ``default``, as does a url
     that no rule fits; ``rule`` is null then.
     """
+    return keeping_columns(pages, ["url"], ["host", "path", "rule", "verdict"], lambda urls: _judged(urls, rules, default))
+
+
+def _judged(urls: DataFrame, rules: list[UrlRule], default: str) -> DataFrame:
     after = F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1)
     host = _lowered(F.regexp_extract(after, r"^[^/?#]*", 0))
     path = F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1)
-    placed = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
+    placed = urls.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
 
     addresses = placed.select("host", "path").distinct().withColumn(
         "tokens", F.array_distinct(F.split(_lowered(F.concat("host", "path")), TOKEN_GAP)))
@@ -96,6 +101,6 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow")
     fitting = (addresses.select("host", "path", F.explode("tokens").alias("token")).join(index, "token")
                .where(F.rlike(F.concat("host", "path"), F.col("pattern")))
                .groupBy("host", "path").agg(F.max(F.struct("rank", "name", "verdict")).alias("best")))
-    judged = skew_join(placed.drop("rule", "verdict"), fitting, ["host", "path"], "left")
+    judged = skew_join(placed, fitting, ["host", "path"], "left")
     return judged.withColumns({"rule": F.col("best.name"), "verdict": F.coalesce("best.verdict", F.lit(default))}
                               ).drop("best")
