@@ -17,10 +17,12 @@ from .operators import rules as RL
 from .operators import audits as AU
 from .operators import lifetimes as LT
 from .operators import outcomes as OC
+from .operators import patterns as PT
 from .operators import profiling as PF
 from .operators import trends as TR
 from .operators import statistics as ST
 from .plans import dashboard as DB
+from .plans import duplicates as DU
 from .plans import forecast as FC
 from .plans import loading as LD
 from .plans import packages as PK
@@ -410,3 +412,26 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def renewal_program_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewals that remove the most priority within each program's budget."""
     return PG.renewal_program_optimum(base(spark, data_dir))
+
+
+def register_duplicate_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets that seem to be entered twice, so that value and backlog aren't counted double."""
+    return DU.register_duplicate_assets(clean(spark, data_dir))
+
+
+# Patterns ------------------------------------------------------------------
+
+
+def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a department's spend departs from its seasonal level."""
+    return PT.spend_anomalies(clean(spark, data_dir))
+
+
+def defect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects that tend to follow one another on the same asset."""
+    return PT.defect_sequences(clean(spark, data_dir))
+
+
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where assets needing unplanned repairs cluster beyond chance."""
+    return PT.failure_hotspots(clean(spark, data_dir), DEFAULT)

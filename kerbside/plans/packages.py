@@ -32,7 +32,7 @@ def distance_m(lat_a, lon_a, lat_b, lon_b) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-class _Grid:
+class Grid:
     """Cells of 0.7 times the radius: bands of latitude, each cut into columns of the same width in metres."""
 
     def __init__(self, radius_m: float):
@@ -62,7 +62,7 @@ def near_cells(sites: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]
     The cells of places farther than the radius apart are never linked
     directly.  Longitudes do not wrap around at 180 degrees.
     """
-    grid = _Grid(radius_m)
+    grid = Grid(radius_m)
     lat, lon, band = F.col("latitude"), F.col("longitude"), F.col("band")
     placed = sites.withColumn("band", grid.band(lat)).withColumn("column", grid.column(band, lon)).withColumn(
         "cell", band * (1 << 30) + F.col("column"))
