@@ -120,3 +120,107 @@ def test_asset_valuation(clean):
     assert bridge.depreciation_aud == pytest.approx(1000 * 365 / 365.25 / 60)
     assert (road.valued_assets, got["FY2023", "Road Segment"].valued_assets) == (1, 0)
     assert (pier.valued_assets, pier.unvalued_assets, pier.renewal_ratio_pct) == (0, 1, None)
+
+
+def texts(df) -> list[tuple]:
+    """Rows as text, in the order of the report; NULL stays None."""
+    return [tuple(None if v is None else str(v) for v in row) for row in df.collect()]
+
+
+def test_kpi_reports_in_full(clean):
+    """Costs linked to an order are 100 (unplanned) and 40; one of three assets is poor and past 80% of its life."""
+    values = ["3", "1200.00", "3.45", "1", "33.33", "140.00", "71.43", "1", "500.00"]
+    assert [r[1] for r in texts(reports.kpi_summary(rollups.asset_base(clean)))] == values
+    wide = reports.portfolio_kpis(clean)
+    assert dict(zip(wide.columns, texts(wide)[0], strict=True)) == {
+        "total_assets": "3", "total_replacement_value_aud": "1200.00", "average_condition_score": "3.45",
+        "poor_critical_assets": "1", "poor_critical_share_pct": "33.33", "assets_past_80pct_life": "1",
+        "total_maintenance_spend_aud": "140.00", "reactive_maintenance_share_pct": "71.43",
+        "planned_capital_pipeline_aud": "500.00"}
+
+
+def test_type_and_suburb_reports(clean):
+    base = rollups.asset_base(clean)
+    by_type = [("Bridge", "1", "2.4", "1", "100.00", "100.00", "500.00"), ("Jetty", "1", None, "0", "0.00", "0.00", "0.00"),
+               ("Road Segment", "1", "4.5", "0", "40.00", "0.00", "0.00")]
+    assert sorted(texts(reports.asset_type_summary(base))) == by_type == sorted(texts(reports.asset_type_kpis(clean)))
+    assert texts(reports.suburb_risk_summary(base)) == [
+        ("Hill", "2", "3.45", "1", "1", "140.00", "100.00", "500.00"), (None, "1", None, "0", "0", "0.00", "0.00", "0.00")]
+    assert sorted(texts(trends.backlog_vs_capital(reports.asset_type_summary(base)))) == [
+        ("Bridge", "1", "500.00", "1", "1", "High-value capital program"), ("Jetty", "0", "0.00", "2", "2", "Service backlog program"),
+        ("Road Segment", "0", "0.00", "2", "2", "Service backlog program")]
+
+
+def test_spend_cube_has_every_subtotal(clean):
+    """The pier has no site, so it counts in the totals and under an unknown suburb."""
+    got = {(r.all_suburbs, r.all_types, r.suburb, r.asset_type): (r.base_rows, r.total_cost_aud)
+           for r in trends.spend_cube(rollups.asset_base(clean)).collect()}
+    assert got == {
+        (True, True, None, None): (3, D("640.00")), (False, True, "Hill", None): (2, D("640.00")), (False, True, None, None): (1, D("0.00")),
+        (True, False, None, "Bridge"): (1, D("600.00")), (True, False, None, "Road Segment"): (1, D("40.00")),
+        (True, False, None, "Jetty"): (1, D("0.00")), (False, False, "Hill", "Bridge"): (1, D("600.00")),
+        (False, False, "Hill", "Road Segment"): (1, D("40.00")), (False, False, None, "Jetty"): (1, D("0.00"))}
+
+
+def test_analyst_tables_count_planned_capital(clean):
+    costs = {r.asset_id: tuple(r)[1:] for r in rollups.analyst_cost_rollup(clean.costs).collect()}
+    assert costs == {"B1": (D("600.00"), D("100.00"), D("100.00"), D("500.00")), "R1": (D("40.00"), D("40.00"), D("0.00"), D("40.00"))}
+    got = rollups.analyst_asset_table(clean).select(
+        "asset_id", "condition_score", "work_order_count", "reactive_work_order_count", "last_work_date", "capital_cost_aud")
+    assert texts(got) == [("P1", None, "2", "0", "2025-08-03", "0.00"), ("B1", "2.4", "1", "1", "2025-08-01", "500.00"),
+                          ("R1", "4.5", "1", "0", "2025-08-04", "40.00")]
+
+
+@pytest.fixture(scope="module")
+def rated(spark):
+    """Made-up base rows on and beside each threshold of the renewal rules."""
+    rows = [
+        # id, type, score, criticality, flood zone, age, life, life consumed, recent unplanned cost, value
+        ("OLD", "Bridge", "1.9", "Critical", "High", 66.0, 60, 110.0, "0", "1000"),
+        ("POOR", "Footpath", "2.0", "High", "Moderate", 20.0, 40, 50.0, "50", "1000"),
+        ("EDGE", "Footpath", "2.2", "High", "Low", 20.0, 40, 100.0, "0", "1000"),
+        ("KEY", "Drainage Line", "2.6", "Critical", "Low", 0.0, 40, 0.0, "20000", "100000"),
+        ("COSTLY", "Park Facility", "2.5", "High", "Low", 0.0, 40, 0.0, "20000.01", "100000"),
+        ("FREE", "Park Facility", "5.0", "High", "Low", 0.0, 0, None, "0", "0"),
+    ]
+    return spark.createDataFrame(rows, "asset_id string, asset_type string, s string, criticality string, flood_risk_zone string, "
+                                       "age_years double, expected_life_years int, life_consumed_pct double, r string, v string").selectExpr(
+        "*", "date_sub(date'2026-03-24', cast(age_years * 365.25 as int)) install_date", "cast(s as decimal(3,1)) latest_condition_score", "cast(r as decimal(38,2)) reactive_cost_24m_aud",
+        "cast(v as decimal(18,2)) replacement_value_aud")
+
+
+def by_id(df, column: str) -> dict:
+    return {r.asset_id: r[column] for r in df.collect()}
+
+
+def test_priority_and_recommendation_thresholds(rated):
+    """Condition 24 a point, criticality 18, 11 or 6, flood 12, 6 or 1, age an eighth up to 100% and 18 beyond, cost 140 times its share."""
+    assert by_id(reports.priority_score(rated), "priority_score") == pytest.approx({
+        "OLD": 3.1 * 24 + 18 + 12 + 18, "POOR": 3 * 24 + 11 + 6 + 6.25 + 7, "EDGE": 2.8 * 24 + 11 + 1 + 12.5,
+        "KEY": 2.4 * 24 + 18 + 1 + 28, "COSTLY": 2.5 * 24 + 11 + 1 + 28, "FREE": None}, abs=0.006)
+    labels = {r.asset_id: r.recommendation.split()[0] for r in reports.renewal_recommendation(rated).collect()}
+    assert labels == {"OLD": "Immediate", "POOR": "Prioritise", "EDGE": "Prioritise", "KEY": "Monitor", "COSTLY": "Review", "FREE": "Monitor"}
+
+
+def test_priority_register_order(clean):
+    got = reports.renewal_priority_register(rollups.asset_base(clean)).select("asset_id", "priority_score", "recommendation").collect()
+    assert [r.asset_id for r in got] == ["B1", "R1", "P1"]
+    assert [r.priority_score for r in got] == pytest.approx([116.81, 19.63, None])
+
+
+def test_condition_model_and_outlook(rated):
+    """5.1 less 3.8 for a whole life and the penalties, from 1 to 5; the workload grows below a score of 3.4."""
+    assert by_id(rules.modelled_condition(rated), "expected_score") == {
+        "OLD": 1.0, "POOR": 2.6, "EDGE": 2.9, "KEY": 4.6, "COSTLY": 4.8, "FREE": None}
+    outlook = rules.maintenance_outlook(rated)
+    assert by_id(outlook, "workload_factor") == pytest.approx({
+        "OLD": 1.45 + 0.825, "POOR": 0.95 + 0.77, "EDGE": 0.95 + 0.66, "KEY": 1.15 + 0.44, "COSTLY": 0.85 + 0.495, "FREE": 0.85})
+    assert by_id(outlook, "reactive_probability") == pytest.approx({
+        "OLD": 0.418, "POOR": 0.4, "EDGE": 0.364, "KEY": 0.292, "COSTLY": 0.31, "FREE": 0.18})
+
+
+def test_renewal_candidates_thresholds(rated):
+    """Certain up to 2.2; critical assets also up to 2.6; estimates of 22, 40 and 58% of the value."""
+    assert by_id(rules.renewal_candidates(rated), "likelihood") == {"OLD": 1.0, "POOR": 1.0, "EDGE": 1.0, "KEY": 0.55}
+    key = rules.renewal_candidates(rated).where("asset_id = 'KEY'").first()
+    assert (key.estimate_low_aud, key.estimate_mid_aud, key.estimate_high_aud) == (D("22000.00"), D("40000.00"), D("58000.00"))
