@@ -19,6 +19,7 @@ from .operators import lifetimes as LT
 from .operators import outcomes as OC
 from .operators import patterns as PT
 from .operators import profiling as PF
+from .operators import requests as RQ
 from .operators import trends as TR
 from .operators import statistics as ST
 from .plans import dashboard as DB
@@ -31,7 +32,7 @@ from .plans import record_versions as RV
 from .plans import renewal as RN
 from .session import work_dir
 from .settings import DEFAULT
-from .sources.extracts import load_extracts
+from .sources.extracts import extract_path, load_extracts, read_extract
 
 
 def extracts(spark: SparkSession, data_dir: str):
@@ -42,6 +43,10 @@ def clean(spark: SparkSession, data_dir: str) -> C.Clean:
     return C.clean_all(load_extracts(spark, data_dir))
 
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RQ.clean_requests(read_extract(spark, extract_path(spark, data_dir, "work_requests"), "work_requests"))
+
+
 def base(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.asset_base(clean(spark, data_dir), DEFAULT)
 
@@ -435,3 +440,16 @@ def defect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where assets needing unplanned repairs cluster beyond chance."""
     return PT.failure_hotspots(clean(spark, data_dir), DEFAULT)
+
+
+# Work requests -------------------------------------------------------------
+
+
+def work_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and age of the work waiting at the portfolio date, from request to open order."""
+    return RQ.work_backlog_age(clean(spark, data_dir), requests(spark, data_dir), DEFAULT)
+
+
+def work_order_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the request for work to its completion, per maintenance type and priority."""
+    return RQ.work_order_turnaround(clean(spark, data_dir), requests(spark, data_dir))

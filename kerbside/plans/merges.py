@@ -141,3 +141,33 @@ def merge_history_batch(spark: SparkSession, path: str, raw_batch: DataFrame) ->
             *HISTORY_COLUMNS, BUCKET)
 
     _merge(spark, path, register_versions(raw_batch), ["asset_id"], BUCKET_ROWS, intervals)
+
+
+def merge_inspection_days(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Add inspections to the table of each asset's inspected days, each with the next one after it.
+
+    An inspection that arrives late takes its place between the days around it.
+    """
+    def followed(rows: DataFrame) -> DataFrame:
+        following = F.lead("inspection_date").over(Window.partitionBy(BUCKET, "asset_id").orderBy("inspection_date"))
+        return rows.distinct().withColumn("next_date", following)
+
+    _merge(spark, path, batch.select("asset_id", "inspection_date").distinct(), ["asset_id"], BUCKET_ROWS, followed)
+
+
+def merge_requests(spark: SparkSession, path: str, batch: DataFrame, max_gap_days: int) -> None:
+    """Add work requests to their table, each with the first day of its incident.
+
+    An asset's requests are one incident as long as each follows the one before
+    within ``max_gap_days``, so a late request can join two incidents.
+    """
+    def grouped(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_request", F.struct("request_id"))
+        one = latest_per_key(keyed, "_request", "exported_at", coarser=[BUCKET], break_ties=False).drop("_request")
+        order = Window.partitionBy(BUCKET, "asset_id").orderBy("raised_date", "request_id")
+        gap = F.datediff("raised_date", F.lag("raised_date").over(order))
+        starts = one.withColumn("_start", F.when(gap.isNull() | (gap > max_gap_days), F.col("raised_date")))
+        return starts.withColumn("first_raised", F.last("_start", ignorenulls=True).over(order)).drop("_start")
+
+    columns = ["request_id", "asset_id", "raised_date", "work_order_id", "exported_at"]
+    _merge(spark, path, batch.select(*columns), ["asset_id"], BUCKET_ROWS, grouped)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SCHEMAS
+from .schemas import ALL_SCHEMAS, SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -23,7 +23,7 @@ class MissingColumnError(ValueError):
 
 def bind_columns(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` by name and cast to their types."""
-    schema = SCHEMAS[table]
+    schema = ALL_SCHEMAS[table]
     present = {name.lower(): name for name in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -94,6 +95,15 @@ SUBURB_EXPOSURE = _schema(
     ("priority_area", BooleanType()),
 )
 
+WORK_REQUESTS = _schema(
+    ("request_id", LongType()),
+    ("asset_id", S),
+    ("raised_date", S),
+    ("raised_by", S),
+    ("work_order_id", S),
+    ("exported_at", TS),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "asset_register": ASSET_REGISTER,
     "asset_sites": ASSET_SITES,
@@ -103,6 +113,9 @@ SCHEMAS: dict[str, StructType] = {
     "suburb_exposure": SUBURB_EXPOSURE,
 }
 
+# Every table that can be read or streamed: the asset extracts and the requests that lead to work.
+ALL_SCHEMAS: dict[str, StructType] = {**SCHEMAS, "work_requests": WORK_REQUESTS}
+
 # The column that identifies a row of each extract; a row without it cannot
 # be merged, joined or reconciled and is quarantined on load.
 KEY_COLUMNS: dict[str, str] = {

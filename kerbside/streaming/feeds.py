@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, strict_date, trim_strings
 from ..operators.cleaning import clean_score
-from ..sources.schemas import SCHEMAS
+from ..sources.schemas import ALL_SCHEMAS
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the export files of ``table`` from ``landing_dir`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(ALL_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -52,3 +52,9 @@ def stream_clean_work_orders(df: DataFrame) -> DataFrame:
             "contractor_used", F.when(F.lower("contractor_used") == "yes", F.lit("Yes")).otherwise(F.lit("No"))
         )
     )
+
+
+def stream_clean_requests(df: DataFrame) -> DataFrame:
+    """Row-wise cleaning of work requests (trim, strict date, blank order to NULL)."""
+    return trim_strings(df).withColumn("raised_date", strict_date("raised_date")).withColumn(
+        "work_order_id", blank_to_null("work_order_id"))

@@ -7,6 +7,10 @@
 * ``run_monthly_spend``: monthly spend per cost type, revised by late rows.
 * ``run_reactive_share_alerts``: monthly reactive-share alerts revised as
   work-order versions and costs arrive.
+* ``run_inspection_days``: each asset's inspected days, from which
+  ``overdue_alerts`` tells who is or was overdue on any date.
+* ``run_request_incidents``: requests about one asset that arrive close
+  together, joined into incidents.
 
 Each job runs until the feed is drained (``availableNow``); running it again
 later resumes from its checkpoint.  State tables are updated with keyed
@@ -20,9 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import year_month
-from ..plans.merges import merge_latest
+from ..plans.merges import current_table, merge_inspection_days, merge_latest, merge_requests
+from ..settings import DEFAULT, Settings
 from .alerts import apply_alert_batch
-from .feeds import read_landing, stream_clean_costs, stream_clean_inspections, stream_clean_work_orders
+from .feeds import (
+    read_landing,
+    stream_clean_costs,
+    stream_clean_inspections,
+    stream_clean_requests,
+    stream_clean_work_orders,
+)
 
 
 def _drain(query) -> None:
@@ -164,3 +175,53 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
         .start()
     )
     _drain(q)
+
+
+def _apply_batches(rows: DataFrame, checkpoint_dir: str, apply) -> None:
+    """Call ``apply(session, batch)`` for every micro-batch of ``rows`` until the feed is drained."""
+    q = (
+        rows.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, _batch_id: apply(batch.sparkSession, batch))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(q)
+
+
+def run_inspection_days(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Keep the days on which each asset was inspected; repeats and late inspections may come in any order."""
+    rows = stream_clean_inspections(read_landing(spark, landing_dir, "inspections", max_files_per_trigger))
+    _apply_batches(rows.where("inspection_date is not null and asset_id <> ''"), checkpoint_dir,
+                   lambda session, batch: merge_inspection_days(session, table_path, batch))
+
+
+def overdue_alerts(spark: SparkSession, table_path: str, settings: Settings = DEFAULT, max_days: int = 365) -> DataFrame:
+    """Every spell in which an asset went more than ``max_days`` without inspection, as known on ``settings.as_of``.
+
+    An alert needs no new row to appear: it follows from the date and the days
+    that :func:`run_inspection_days` keeps.  It is open while ``cleared_on`` is
+    NULL, and an inspection that arrives late can shorten, split or remove it.
+    """
+    as_of = F.lit(settings.as_of)
+    since = F.date_add("inspection_date", max_days + 1)
+    cleared = F.when(F.col("next_date") <= as_of, F.col("next_date"))
+    return current_table(spark, table_path).where(
+        (since <= as_of) & (F.col("next_date").isNull() | (F.col("next_date") > since))).select(
+        "asset_id", F.col("inspection_date").alias("last_inspection_date"), since.alias("overdue_since"),
+        cleared.alias("cleared_on"), F.datediff(F.coalesce(cleared, as_of), since).alias("overdue_days"))
+
+
+def run_request_incidents(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
+                          max_gap_days: int = 14, max_files_per_trigger: int | None = None) -> None:
+    """Keep work requests with the incident that each belongs to; late requests extend and join incidents."""
+    rows = stream_clean_requests(read_landing(spark, landing_dir, "work_requests", max_files_per_trigger))
+    _apply_batches(rows.where("raised_date is not null and asset_id <> ''"), checkpoint_dir,
+                   lambda session, batch: merge_requests(session, table_path, batch, max_gap_days))
+
+
+def request_incidents(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per incident: its first and last day, its requests and the distinct orders raised for them."""
+    return current_table(spark, table_path).groupBy("asset_id", "first_raised").agg(
+        F.max("raised_date").alias("last_raised"), F.count("*").alias("requests"),
+        F.count_distinct("work_order_id").alias("work_orders"))
