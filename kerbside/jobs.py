@@ -453,3 +453,17 @@ def work_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_order_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the request for work to its completion, per maintenance type and priority."""
     return RQ.work_order_turnaround(clean(spark, data_dir), requests(spark, data_dir))
+
+
+# Budgets and audits --------------------------------------------------------
+
+
+def renewal_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets and money falling due for renewal in each year to 2035, to set the long-term budget."""
+    return LT.renewal_demand_profile(clean(spark, data_dir), DEFAULT)
+
+
+def year_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fiscal year's maintenance figures at its close and now, to show what late records changed."""
+    x = extracts(spark, data_dir)
+    return RV.year_close_restatement(x.work_orders, x.cost_ledger, settings=DEFAULT)

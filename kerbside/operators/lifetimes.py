@@ -1,4 +1,4 @@
-"""How condition develops: moves between condition states, and time until an asset turns poor."""
+"""How condition develops: moves between states, time until an asset turns poor, and renewals falling due."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
+from ..functions.numeric import money
 from ..functions.tables import stored
 from ..settings import DEFAULT, Settings
 from .cleaning import Clean
+from .trends import condition_forecast
 
 STATES = [label for _, label in R.CONDITION_BANDS] + [R.CONDITION_FLOOR_STATE]
 
@@ -111,3 +113,23 @@ def time_to_poor_condition(clean: Clean, settings: Settings = DEFAULT, years: in
         "end", F.aggregate(within, start, step)).select(
         "asset_type", "start_state", "years", "assets", F.col("end.poor").alias("turned_poor"),
         F.col("end.share").alias("share_not_poor"))
+
+
+def renewal_demand_profile(clean: Clean, settings: Settings = DEFAULT, first_year: int = 2026, last_year: int = 2035) -> DataFrame:
+    """Active assets and money falling due for renewal in each year, per asset type.
+
+    An asset falls due in the first year whose forecast condition is poor.  It
+    costs the middle estimate of the renewal rules.
+    """
+    share = F.lit(str(R.RENEWAL_ESTIMATE_SHARES["mid"])).cast("decimal(4,2)")
+    active = clean.assets.where("status = 'Active'").select(
+        "asset_id", "asset_type", F.coalesce(F.round(F.col("replacement_value_aud") * share, 2), F.lit(0)).alias("cost"))
+    due = condition_forecast(clean, first_year, last_year).where(
+        F.col("forecast_score") < F.lit(settings.poor_below).cast("double")).groupBy("asset_id").agg(
+        F.year(F.min("year_end")).alias("due"))
+    year = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    totals = active.join(due, "asset_id", "left").groupBy("asset_type", "due").agg(F.count("*").alias("n"), F.sum("cost").alias("cost"))
+    # A type has one row for each year at most, so its ten years are put together from few rows.
+    return totals.withColumn("due_year", year).groupBy("asset_type", "due_year").agg(
+        F.coalesce(F.sum(F.when(F.col("due") == F.col("due_year"), F.col("n"))), F.lit(0)).alias("due_assets"),
+        money(F.coalesce(F.sum(F.when(F.col("due") == F.col("due_year"), F.col("cost"))), F.lit(0))).alias("due_cost_aud"))
