@@ -89,16 +89,22 @@ def _keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.n
 
     At each step the walk notes the current word and moves on or stays, by a
     random bit that depends on the step and the word.  Past the end it notes 0.
+    Windows that start together share the walk, whatever their lengths.
     """
+    keys = mixed(lengths.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(repeat))
+    notes: dict[int, list[np.ndarray]] = {}  # the windows whose keys take up the word of a step
     shares = np.random.default_rng(repeat).random(SAMPLED)
-    sampled = (shares[:, None] * (2 * lengths)).astype(np.int64)
-    at, keys = starts.copy(), mixed(lengths.astype(np.uint64) * np.uint64(1_000_003) + np.uint64(repeat))
-    for step in range(int(sampled.max()) + 1):
-        word = np.where(at < ends, codes[np.minimum(at, len(codes) - 1)], np.uint64(0))
-        for positions in sampled:
-            noted = positions == step
-            if noted.any():
-                keys[noted] = mixed(keys[noted] + word[noted])
+    for length in np.unique(lengths):
+        for step in (shares * (2 * length)).astype(np.int64).tolist():
+            notes.setdefault(step, []).append(np.flatnonzero(lengths == length))
+    at, walk = np.unique(starts, return_inverse=True)
+    limits = np.zeros(len(at), np.int64)
+    np.maximum.at(limits, walk, ends)
+    for step in range(max(notes) + 1):
+        word = np.where(at < limits, codes[np.minimum(at, len(codes) - 1)], np.uint64(0))
+        for windows in notes.get(step, ()):
+            on = walk[windows]
+            keys[windows] = mixed(keys[windows] + np.where(at[on] < ends[windows], word[on], np.uint64(0)))
         at += (mixed(word + np.uint64(repeat * 1_000_003 + step)) & np.uint64(1)).astype(np.int64)
     return keys
 

@@ -1,10 +1,10 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
-A line is its set of words.  With every set ordered from rare words to common
-ones, two sets that are similar enough share a word among the first few of
-each (the prefix), at places that leave room for the overlap.  Lines that pass
-this and the length filter are compared in full, and a line similar to an
-earlier one is removed.
+A line is its set of words.  With the most frequent words last in every set and
+all others in the order of their hashes, two sets that are similar enough share
+a word among the first few of each (the prefix), at places that leave room for
+the overlap.  Lines that pass this and the length filter are compared in full,
+and a line similar to an earlier one is removed.
 
 Lines with equal sets are one set from the start.  The rest meet the earliest
 line of each shared word first; only lines that this leaves in place are then

@@ -1,12 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Positions are put in buckets by the bytes that follow them, as in building a
-suffix array: buckets of short grams are refined by the bucket of a later
-offset, which doubles the length that a bucket stands for, and the refined
-buckets serve the next step.  Bucket names are hashes, so names made in
-different tasks agree without a common sort.
+Every position gets a name for the bytes that follow it: a hash of a short
+gram, doubled in length by joining it with the name one gram further on, until
+it stands for the full length.  Names made in different tasks agree, so equal
+strings meet without a common sort.
 
-Only positions that can repeat are refined to the end.  Every string of the
+Only positions that can repeat are compared across texts.  Every string of the
 full length has an anchor, the half-length gram inside it with the least name;
 strings that occur twice have the same anchor, so positions whose anchor occurs
 once are left out.  Whole copies of a text are one text from the start.
