@@ -32,7 +32,6 @@ CASES = {
     "recent_reactive_rollup": RS.RECENT_REACTIVE_ROLLUP_SQL,
     "asset_lifecycle": RS.ASSET_LIFECYCLE_SQL,
     "monthly_work_cost": RS.MONTHLY_WORK_COST_SQL,
-    "suburb_flood_risk": PS.SUBURB_FLOOD_RISK_SQL,
     "monthly_maintenance_trend": PS.MONTHLY_MAINTENANCE_TREND_SQL,
     "monthly_spend_trend": PS.MONTHLY_SPEND_TREND_SQL,
     "annual_condition_trend": PS.ANNUAL_CONDITION_TREND_SQL,

@@ -12,6 +12,8 @@ from kerbside.operators.cleaning import clean_all
 from kerbside.sources.extracts import Extracts
 from kerbside.sources.schemas import SCHEMAS
 
+from .small_tables import small_clean
+
 AT = dt.datetime(2026, 1, 1)
 LATER = dt.datetime(2026, 2, 1)
 D = Decimal
@@ -224,3 +226,21 @@ def test_renewal_candidates_thresholds(rated):
     assert by_id(rules.renewal_candidates(rated), "likelihood") == {"OLD": 1.0, "POOR": 1.0, "EDGE": 1.0, "KEY": 0.55}
     key = rules.renewal_candidates(rated).where("asset_id = 'KEY'").first()
     assert (key.estimate_low_aud, key.estimate_mid_aud, key.estimate_high_aud) == (D("22000.00"), D("40000.00"), D("58000.00"))
+
+
+def test_suburb_flood_risk(spark):
+    """Made-up assets: places are ordered by assets at high risk, then by unplanned cost, then by name."""
+    assets = {  # suburb, flood zone, score, recorded risk, unplanned cost
+        "A": ("Hill", "High", 2.0, "High", 5), "B": ("Hill", "High", 2.5, "Critical", 0), "C": ("Bay", "Low", 4.0, "high", 7),
+        "D": ("Ash", "Low", 5.0, "Low", 7), "E": ("Hill", "Low", None, "Moderate", 0), "F": (None, "Low", 1.0, "High", 99)}
+    sited = {a: v for a, v in assets.items() if v[0]}
+    small = small_clean(
+        spark, asset_register=[{"asset_id": a} for a in [*assets, "never inspected"]],
+        asset_sites=[{"location_id": f"L{a}", "asset_id": a, "suburb": v[0], "flood_risk_zone": v[1]} for a, v in sited.items()],
+        inspections=[{"inspection_id": f"I{a}", "asset_id": a, "inspection_date": "2025-01-01", "condition_score": v[2], "risk_rating": v[3]}
+                     for a, v in assets.items()],
+        work_orders=[{"work_order_id": f"W{a}", "asset_id": a, "work_date": "2025-01-02", "planned_unplanned": "Unplanned"} for a in assets],
+        cost_ledger=[{"cost_id": f"C{a}", "asset_id": a, "linked_work_order_id": f"W{a}", "amount_aud": D(v[4])} for a, v in assets.items()])
+    assert texts(reports.suburb_flood_risk(small)) == [
+        ("Hill", "High", "2", "2.25", "2", "5.00"), ("Ash", "Low", "1", "5.0", "0", "7.00"), ("Bay", "Low", "1", "4.0", "0", "7.00"),
+        ("Hill", "Low", "1", None, "0", "0.00")]
