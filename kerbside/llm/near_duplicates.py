@@ -5,10 +5,11 @@ values are the sketch.  Documents that share sketch values meet through
 inverted lists, the sketch of their union estimates the similarity, and the
 full sets decide.  Copies with equal sets are one node from the start.
 
-No list is expanded into all its pairs: its members first meet one
-representative, the one with the fewest shingles of its own, and only
-documents still in different components after that are compared with each other.  Lists are keyed by the rarest sketch values, so
-a passage that many documents quote makes no long list.
+No list is expanded into all its pairs.  Its members first meet one pivot, the
+document with the fewest shingles of its own.  Only documents still in
+different components meet each other after that, and only where what each
+shares with the pivot leaves room for the similarity.  Lists are keyed by the
+rarest sketch values, so a passage that many documents quote makes no long list.
 """
 
 from __future__ import annotations
@@ -87,27 +88,80 @@ def _linkable(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")))
 
 
-def _likely(percent: int) -> Column:
-    """Whether two documents' sizes and own shingles allow the similarity and their union's sketch suggests it."""
+def _estimated(percent: int) -> Column:
+    """Whether the sketch of two documents' union suggests the similarity."""
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     estimate = F.size(F.array_intersect(F.array_intersect(union, "sketch_a"), "sketch_b")) / F.size(union)
-    fitting = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    common = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
-    fitting &= 100 * common >= percent * (common + F.col("own_a") + F.col("own_b"))
-    return fitting & (estimate >= percent / 100 - ESTIMATE_MARGIN)
+    return estimate >= percent / 100 - ESTIMATE_MARGIN
+
+
+def _possible(percent: int) -> Column:
+    """Whether two documents can be similar, by counts of their shingles alone.
+
+    What both share is in neither's own shingles.  Where both were compared with
+    one pivot, they share at most the lesser part inside it and the lesser part outside.
+    """
+    shared = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
+    split = F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
+    most = F.when(F.col("pivot_a") == F.col("pivot_b"), F.least(shared, split)).otherwise(shared)
+    union = F.greatest(F.col("size_a") + F.col("size_b") - most, most + F.col("own_a") + F.col("own_b"))
+    return 100 * most >= percent * union
 
 
 def _side(table: DataFrame, side: str, *columns: str) -> DataFrame:
     return table.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, size, common, linked`` for the pairs ``a, b``, from their full sets; ``size`` is that of ``a``."""
     for side in ("a", "b"):
         pairs = skew_join(pairs, _side(sets, side, "shingles"), [side])
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return pairs.where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)
-                       ).select("a", "b")
+    size, other = F.size("shingles_a").cast("long"), F.size("shingles_b")
+    return pairs.select("a", "b", size.alias("size"), other.alias("other"),
+                        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common")).select(
+        "a", "b", "size", "common", (100 * F.col("common") >= percent * (F.col("size") + F.col("other") - F.col("common")))
+        .alias("linked"))
+
+
+def _with_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with what they share with their pivot, and the links to pivots.
+
+    A list's head is its document with the smallest share of own shingles, so in
+    a group of edited copies it is the text they come from.  A document's pivot is the first such head
+    among its lists.  ``inside`` and ``outside`` bound how many shingles that others have too lie in the pivot and elsewhere.
+    """
+    entries = lists.select("doc_id", "own_share", F.explode("prefix").alias("value"))
+    heads = entries.groupBy("value").agg(F.min(F.struct("own_share", "doc_id")).alias("head"), F.count("*").alias("n"))
+    met = (skew_join(entries, heads.where("n > 1"), ["value"]).groupBy("doc_id").agg(F.min("head").alias("head"))
+           .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")))
+    for side in ("a", "b"):
+        met = skew_join(met, _side(lists, side, "sketch"), [side])
+    compared = stored(_compared(met.where(_estimated(percent)).select("a", "b").distinct(), sets, percent), "compared")
+    # An id with several texts has several rows here; the bounds hold for each of them.
+    known = compared.groupBy(F.col("a").alias("doc_id"), "size").agg(
+        F.min("b").alias("pivot"), F.max("common").alias("inside"), F.min("common").alias("least"))
+    placed = lists.join(known, ["doc_id", "size"], "left").withColumn(
+        "outside", F.greatest(F.col("size") - F.col("own") - F.col("least"), F.lit(0)))
+    return placed.drop("least"), compared.where("linked").select("a", "b")
+
+
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` in different components that can be similar: those with one pivot, and those of one list without."""
+    columns = ["size", "own", "pivot", "inside", "outside", "component"]
+    apart = (F.col("component_a") < F.col("component_b")) & _possible(percent)
+    groups = placed.groupBy("pivot").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    split = skew_join(placed, groups.where("first < last").select("pivot"), ["pivot"])
+    left, right = (_side(split, side, *columns) for side in ("a", "b"))
+    same = left.join(right, (F.col("pivot_a") == F.col("pivot_b")) & apart).select("a", "b")
+
+    entries = placed.select("doc_id", *columns, F.explode("prefix").alias("value"))
+    pivot = F.coalesce("pivot", -F.col("doc_id") - 1)
+    lists = entries.groupBy("value").agg(F.min(pivot).alias("first"), F.max(pivot).alias("last"))
+    mixed_lists = skew_join(entries, lists.where("first < last").select("value"), ["value"])
+    left, right = (_side(mixed_lists, side, *columns, "value") for side in ("a", "b"))
+    other = left.join(right, (F.col("value_a") == F.col("value_b")) & ~F.coalesce(
+        F.col("pivot_a") == F.col("pivot_b"), F.lit(False)) & apart).select("a", "b")
+    return same.union(other.distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -132,30 +186,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     lists = stored(_linkable(lists, sets, percent), "linkable")
 
-    links = None
-    placed = lists.withColumn("component", F.col("doc_id"))
-    for order in ("own_share", "component"):
-        entries = placed.select("doc_id", "component", "own_share", F.explode("prefix").alias("value"))
-        heads = entries.groupBy("value").agg(F.min(F.struct(F.col(order).alias("rank"), "doc_id", "component")).alias("head"),
-                                             F.min("component").alias("first"), F.max("component").alias("last"))
-        met = (skew_join(entries, heads.where("first < last"), ["value"]).where("component <> head.component")
-               .groupBy("doc_id").agg(F.min("head").alias("head")).select(F.col("doc_id").alias("a"), "head.doc_id")
-               .withColumnRenamed("doc_id", "b"))
-        for side in ("a", "b"):
-            met = skew_join(met, _side(lists, side, "size", "own", "sketch"), [side])
-        found = stored(_links(met.where(_likely(percent)).select("a", "b"), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        placed = stored(skew_join(lists, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-                        .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-
-    entries = placed.withColumn("value", F.explode("prefix"))
-    split = entries.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    entries = skew_join(entries, split.where("first < last").select("value"), ["value"])
-    left, right = (_side(entries, x, "size", "own", "sketch", "prefix", "component", "value") for x in ("a", "b"))
-    rest = left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("component_a") < F.col("component_b"))
-                     & (F.array_min(F.array_intersect("prefix_a", "prefix_b")) == F.col("value_a"))
-                     & _likely(percent)).select("a", "b")
-    reached = components(links.union(_links(rest, sets, percent)))
+    placed, links = _with_pivots(lists, sets, percent)
+    placed = stored(skew_join(placed, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+
+    met = stored(_meetings(placed, percent), "met")
+    for side in ("a", "b"):
+        met = skew_join(met, _side(lists, side, "sketch"), [side])
+    rest = _compared(met.where(_estimated(percent)).select("a", "b").distinct(), sets, percent)
+    reached = components(links.union(rest.where("linked").select("a", "b")))
 
     groups = (nodes.select(*content, "doc_id").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select(*content, F.coalesce("component", "doc_id").alias("component_id")))
