@@ -127,8 +127,10 @@ def _with_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[DataF
     """The documents with what they share with their pivot, and the links to pivots.
 
     A list's head is its document with the smallest share of own shingles, so in
-    a group of edited copies it is the text they come from.  A document's pivot is the first such head
-    among its lists.  ``inside`` and ``outside`` bound how many shingles that others have too lie in the pivot and elsewhere.
+    a group of edited copies it is the text they come from.  A document's pivot
+    is the first such head among its lists.  Until all links are known, a pivot
+    and those linked to it count as one ``component``.  ``inside`` and ``outside``
+    bound how many shingles that others have too lie in the pivot and elsewhere.
     """
     entries = lists.select("doc_id", "own_share", F.explode("prefix").alias("value"))
     heads = entries.groupBy("value").agg(F.min(F.struct("own_share", "doc_id")).alias("head"), F.count("*").alias("n"))
@@ -139,10 +141,12 @@ def _with_pivots(lists: DataFrame, sets: DataFrame, percent: int) -> tuple[DataF
     compared = stored(_compared(met.where(_estimated(percent)).select("a", "b").distinct(), sets, percent), "compared")
     # An id with several texts has several rows here; the bounds hold for each of them.
     known = compared.groupBy(F.col("a").alias("doc_id"), "size").agg(
-        F.min("b").alias("pivot"), F.max("common").alias("inside"), F.min("common").alias("least"))
-    placed = lists.join(known, ["doc_id", "size"], "left").withColumn(
-        "outside", F.greatest(F.col("size") - F.col("own") - F.col("least"), F.lit(0)))
-    return placed.drop("least"), compared.where("linked").select("a", "b")
+        F.min("b").alias("pivot"), F.max("common").alias("inside"), F.min("common").alias("least"),
+        F.max("linked").alias("linked"))
+    placed = lists.join(known, ["doc_id", "size"], "left").withColumns({
+        "outside": F.greatest(F.col("size") - F.col("own") - F.col("least"), F.lit(0)),
+        "component": F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("doc_id"))})
+    return placed, compared.where("linked").select("a", "b")
 
 
 def _meetings(placed: DataFrame, percent: int) -> DataFrame:
@@ -187,10 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = stored(_linkable(lists, sets, percent), "linkable")
 
     placed, links = _with_pivots(lists, sets, percent)
-    placed = stored(skew_join(placed, components(links).withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-
-    met = stored(_meetings(placed, percent), "met")
+    met = stored(_meetings(stored(placed, "placed"), percent), "met")
     for side in ("a", "b"):
         met = skew_join(met, _side(lists, side, "sketch"), [side])
     rest = _compared(met.where(_estimated(percent)).select("a", "b").distinct(), sets, percent)
