@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.joins import skew_join
 from ..functions.tables import components, stored
 from ..operators.cleaning import Clean
-from .packages import Grid, distance_m
+from .packages import DEGREE_M, Grid, distance_m
 
 PIECE = 3
+# Radius of the grid in radii of the search: with wide cells, most places touch only one.
+CELL = 6
 
 
 def _plain(name: Column) -> Column:
@@ -30,6 +32,10 @@ def _pieces(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - PIECE + 1), lambda i: F.substring(padded, i, PIECE)))
 
 
+def _numbers(name: Column) -> Column:
+    return F.array_sort(F.regexp_extract_all(name, F.lit(r"(\p{Nd}+)"))).cast("string")
+
+
 def _entries(clean: Clean) -> DataFrame:
     """Named assets at each of their places."""
     placed = clean.sites.where("latitude is not null and longitude is not null").select("asset_id", "latitude", "longitude")
@@ -43,26 +49,31 @@ def double_entries(entries: DataFrame, radius_m: float, likeness: float) -> Data
     heads = stored(entries.groupBy(*spot).agg(F.min("asset_id").alias("head")), "heads")
     equal = skew_join(entries, heads, spot).select(F.col("head").alias("a"), F.col("asset_id").alias("b"))
 
-    grid = Grid(radius_m / 0.7)  # cells as high as the radius
-    pieces = heads.withColumn("pieces", _pieces(F.col("name"))).select("*", F.explode("pieces").alias("piece"))
+    pieces = heads.select(F.xxhash64(*spot).alias("spot"), "*", F.explode(_pieces(F.col("name"))).alias("piece"))
     uses = pieces.groupBy("piece").agg(F.count("*").alias("uses"))
-    ordered = skew_join(pieces, uses, ["piece"]).groupBy("head", *spot).agg(
+    ordered = skew_join(pieces, uses, ["piece"]).groupBy("spot", *spot).agg(
         F.array_sort(F.collect_list(F.struct("uses", "piece")))["piece"].alias("pieces"))
     # Names that are alike enough share a piece among so many of their rarest ones.
     first = F.slice("pieces", 1, F.size("pieces") - F.ceil(likeness * F.size("pieces")).cast("int") + 1)
-    numbers = F.array_sort(F.regexp_extract_all("name", F.lit(r"(\p{Nd}+)")))
-    keyed = ordered.withColumns({"band": grid.band(F.col("latitude")), "numbers": numbers.cast("string")}).withColumn("piece", F.explode(first))
-    side = F.struct("head", *spot, "pieces")
-    here = keyed.select("band", grid.column(F.col("band"), F.col("longitude")).alias("column"), "piece", "numbers", side.alias("a"))
-    reach = grid.reach(F.col("band"))
-    around = keyed.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))).select(
-        "band", F.explode(F.sequence(grid.column(F.col("band"), F.col("longitude") - reach),
-                                     grid.column(F.col("band"), F.col("longitude") + reach))).alias("column"),
-        "piece", "numbers", side.alias("b"))
-    common = F.size(F.array_intersect("a.pieces", "b.pieces"))
-    alike = common >= likeness * (F.size("a.pieces") + F.size("b.pieces") - common)
+    # Squares as wide as the radius around two near places overlap, so they touch a common cell.
+    grid, half = Grid(CELL * radius_m), 0.505 * radius_m / DEGREE_M
+    lat, lon, band = F.col("latitude"), F.col("longitude"), F.col("band")
+    reach = grid.reach(band + 1) / (2 * CELL)
+    placed = ordered.withColumn("band", F.explode(F.sequence(grid.band(lat - half), grid.band(lat + half)))).withColumn(
+        "column", F.explode(F.sequence(grid.column(band, lon - reach), grid.column(band, lon + reach))))
+    # Only two numbers for each piece meet here; names and places follow for the pairs that are left.
+    keyed = stored(placed.withColumn("piece", F.explode(first)).select(
+        F.xxhash64("band", "column", "piece", _numbers(F.col("name"))).alias("key"), "spot"), "keyed")
+    a, b = keyed.withColumnRenamed("spot", "spot_a"), keyed.withColumnRenamed("spot", "spot_b")
+    pairs = a.hint("merge").join(b, "key").where("spot_a < spot_b").select("spot_a", "spot_b").distinct()
+    for x in ("a", "b"):
+        side = heads.select(F.xxhash64(*spot).alias(f"spot_{x}"), F.struct("head", *spot).alias(x))
+        pairs = skew_join(pairs, side, [f"spot_{x}"])
     near = distance_m("a.latitude", "a.longitude", "b.latitude", "b.longitude") <= radius_m
-    pairs = here.join(around, ["band", "column", "piece", "numbers"]).where((F.col("a.head") < F.col("b.head")) & near & alike)
+    names = F.col("a.name"), F.col("b.name")
+    common = F.size(F.array_intersect(*map(_pieces, names)))
+    alike = common >= likeness * (F.size(_pieces(names[0])) + F.size(_pieces(names[1])) - common)
+    pairs = pairs.where(near & (_numbers(names[0]) == _numbers(names[1]))).where(alike)
     return equal.union(pairs.select("a.head", "b.head")).where("a <> b").distinct()
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from kerbside import jobs
 from kerbside.operators import patterns
-from kerbside.plans.duplicates import register_duplicate_assets
+from kerbside.plans.duplicates import double_entries, register_duplicate_assets
 
 from .small_tables import small_clean
 
@@ -119,3 +119,10 @@ def test_double_entries_are_found(spark):
     expected |= {f"D{i:03}": f"D{i % 50:03}" for i in range(150)}
     assert {a: r.same_as for a, r in got.items()} == expected
     assert sum(r.surplus_value_aud for r in got.values()) == 5 * (3 + 100)
+
+
+def test_name_pieces_are_not_gathered_in_one_place(spark, capsys):
+    """The pair search is never a broadcast: its rows are many times the register's, however small the files look."""
+    rows = [(f"A{i}", f"pump {i}", -33.5, 147.5) for i in range(9)]  # made-up entries
+    double_entries(spark.createDataFrame(rows, "asset_id string, name string, latitude double, longitude double"), 50, 0.7).explain()
+    assert "SortMergeJoin [key#" in capsys.readouterr().out
