@@ -71,65 +71,42 @@ def _trimmed_key(col: str):
     return F.when(t != "", t)
 
 
-def key_violations(x: Extracts) -> DataFrame:
+# Each table's own key, and the tables that name it by which column.
+KEYS = {
+    "asset_register": ("asset_id", dict.fromkeys(["asset_sites", "inspections", "work_orders", "cost_ledger"], "asset_id")),
+    "asset_sites": ("location_id", {}),
+    "inspections": ("inspection_id", {}),
+    "work_orders": ("work_order_id", {"cost_ledger": "linked_work_order_id"}),
+    "cost_ledger": ("cost_id", {}),
+}
+KEY_ROWS = 500_000
+
+
+def key_violations(x: Extracts, task_rows: int = KEY_ROWS) -> DataFrame:
     """Duplicate primary keys and orphaned foreign keys across the raw extracts.
 
-    Ids are compared after trimming.  Each table is first reduced to one row
-    per key with its row count, so a hot key costs one row in every join.
+    Ids are compared after trimming.  One pass over each table sends every id
+    to the table that owns it, and one count per id tells both kinds apart.
+    The ids are dealt over more tasks as the tables grow, about ``task_rows``
+    to each, so what a task holds stays the same.
     """
-    primary = [
-        ("asset_register", x.asset_register, "asset_id"),
-        ("asset_sites", x.asset_sites, "location_id"),
-        ("inspections", x.inspections, "inspection_id"),
-        ("work_orders", x.work_orders, "work_order_id"),
-        ("cost_ledger", x.cost_ledger, "cost_id"),
-    ]
-    parts = []
-    for name, df, key in primary:
-        counts = df.select(_trimmed_key(key).alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
-        parts.append(
-            counts.where(F.col("count") > 1).select(
-                F.lit(name).alias("table_name"),
-                F.lit("duplicate_key").alias("rule"),
-                "key",
-                F.col("count").cast("bigint").alias("row_count"),
-            )
-        )
-    registered = x.asset_register.select(_trimmed_key("asset_id").alias("key")).where(F.col("key").isNotNull()).distinct()
-    for name, df in [
-        ("asset_sites", x.asset_sites),
-        ("inspections", x.inspections),
-        ("work_orders", x.work_orders),
-        ("cost_ledger", x.cost_ledger),
-    ]:
-        counts = df.select(_trimmed_key("asset_id").alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
-        parts.append(
-            counts.join(registered, "key", "left_anti").select(
-                F.lit(name).alias("table_name"),
-                F.lit("orphan_asset").alias("rule"),
-                "key",
-                F.col("count").cast("bigint").alias("row_count"),
-            )
-        )
-    orders = x.work_orders.select(_trimmed_key("work_order_id").alias("key")).where(F.col("key").isNotNull()).distinct()
-    links = (
-        x.cost_ledger.select(_trimmed_key("linked_work_order_id").alias("key"))
-        .where(F.col("key").isNotNull())
-        .groupBy("key")
-        .count()
-    )
-    parts.append(
-        links.join(orders, "key", "left_anti").select(
-            F.lit("cost_ledger").alias("table_name"),
-            F.lit("orphan_work_order").alias("rule"),
-            "key",
-            F.col("count").cast("bigint").alias("row_count"),
-        )
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ids, n_ids = None, 0
+    for table in KEYS:
+        named = {owner: key if owner == table else users.get(table) for owner, (key, users) in KEYS.items()}
+        uses = [F.struct(F.lit(owner).alias("owner"), _trimmed_key(col).alias("key")) for owner, col in named.items() if col]
+        rows = getattr(x, table)
+        n_ids += rows.count() * len(uses)
+        found = rows.select(F.inline(F.array(*uses))).where("key is not null").withColumn("table_name", F.lit(table))
+        ids = found if ids is None else ids.union(found)
+    counts = ids.repartition(n_ids // task_rows + 1, "owner", "key").groupBy("owner", "key").agg(
+        *[F.count_if(F.col("table_name") == t).alias(t) for t in KEYS],
+        F.count_if(F.col("table_name") == F.col("owner")).alias("owned"))
+    per_table = F.inline(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("row_count")) for t in KEYS]))
+    own = F.col("table_name") == F.col("owner")
+    rule = F.when(own, "duplicate_key").when(F.col("owner") == "asset_register", "orphan_asset").otherwise("orphan_work_order")
+    return counts.select("owner", "key", "owned", per_table).where(
+        F.when(own, F.col("row_count") > 1).otherwise((F.col("owned") == 0) & (F.col("row_count") > 0))).select(
+        "table_name", rule.alias("rule"), "key", "row_count")
 
 
 def site_coverage_gaps(clean: Clean) -> DataFrame:

@@ -1,7 +1,9 @@
-"""CSV extracts, and joins in which one asset holds most rows."""
+"""CSV extracts, and checks of their keys."""
 
 from __future__ import annotations
 
+from kerbside.jobs import extracts
+from kerbside.operators.audits import key_violations
 from kerbside.plans.loading import load_raw_extracts
 from kerbside.sources.extracts import extract_path, read_extract
 from kerbside.sources.schemas import SCHEMAS
@@ -27,3 +29,10 @@ def test_unusable_csv_values_become_null(spark, tmp_path):
     path = extract_path(spark, str(tmp_path), "asset_register")
     row = read_extract(spark, path, "asset_register").first()
     assert (row.asset_id, row.asset_name, row.replacement_value_aud) == ("A1", 'Bridge, "old"', None)
+
+
+def test_key_check_spreads_as_tables_grow(spark, odd_dir):
+    x = extracts(spark, odd_dir)
+    spread = key_violations(x, task_rows=50)
+    assert spread.rdd.getNumPartitions() > x.inspections.count() // 50
+    assert sorted(spread.collect()) == sorted(key_violations(x).collect())
