@@ -27,17 +27,6 @@ def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
-def rows_of_keys(spark: SparkSession, path: str, ids: DataFrame, key: str) -> DataFrame | None:
-    """Stored rows whose ``key``, by which the table is bucketed, is in ``ids``; reads only their buckets."""
-    files = current_files(spark, path)
-    if not files:
-        return None
-    keyed = with_bucket(ids.select(key), [key], files[0].layout)
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]  # at most one value per bucket
-    stored = read_partitions(spark, path, BUCKET, touched, files)
-    return stored.join(ids.select(key), key, "left_semi") if stored is not None else None
-
-
 def _merge(spark: SparkSession, path: str, batch: DataFrame, bucket_keys: list[str], bucket_rows: int,
            resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Unite ``batch`` with the stored rows of its buckets and store what ``resolve`` makes of them.
@@ -68,20 +57,36 @@ def _merge(spark: SparkSession, path: str, batch: DataFrame, bucket_keys: list[s
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_col: str,
-                 bucket_keys: list[str] | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
+                 bucket_rows: int = BUCKET_ROWS) -> None:
     """Upsert ``batch`` into the table at ``path``: per key, the greatest ``order_col`` wins.
 
     Ties on ``order_col`` are broken by the other columns, so the outcome
     does not depend on batch order.  A row older than the stored one never
-    replaces it.  Rows are stored in buckets of ``bucket_keys`` (default: the
-    key), which must be fixed for each key, so a reader can find rows by
-    another column, such as costs by their order.
+    replaces it.
+    """
+    _merge(spark, path, batch, keys, bucket_rows, lambda rows: _latest(rows, keys, order_col))
+
+
+def _latest(rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    keyed = rows.withColumn("_merge_key", F.struct(*[F.col(k) for k in keys]))
+    return latest_per_key(keyed, "_merge_key", order_col, coarser=[BUCKET]).drop("_merge_key")
+
+
+def merge_orders_with_costs(spark: SparkSession, path: str, batch: DataFrame, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Upsert order versions and the costs linked to them, stored together by order.
+
+    ``batch`` has ``kind`` (``order`` or ``cost``), ``id``, ``order_id`` (an
+    order's own id, or the one that a cost is linked to), ``amount_aud`` (null
+    for orders) and ``exported_at``; the latest export of each ``kind`` and
+    ``id`` wins.  Every stored row also has ``order_cost``, the sum of its
+    order's costs, or 0.
     """
-    def latest(rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_merge_key", F.struct(*[F.col(k) for k in keys]))
-        return latest_per_key(keyed, "_merge_key", order_col, coarser=[BUCKET]).drop("_merge_key")
+    def costed(rows: DataFrame) -> DataFrame:
+        spent = F.sum("amount_aud").over(Window.partitionBy(BUCKET, "order_id"))
+        return _latest(rows, ["kind", "id"], "exported_at").withColumn(
+            "order_cost", F.coalesce(spent, F.lit(0)).cast("decimal(38,2)"))
 
-    _merge(spark, path, batch, bucket_keys or keys, bucket_rows, latest)
+    _merge(spark, path, batch, ["order_id"], bucket_rows, costed)
 
 
 def merge_register_batch(spark: SparkSession, path: str, raw_batch: DataFrame) -> None:

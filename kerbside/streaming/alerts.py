@@ -1,23 +1,18 @@
 """Incremental monthly reactive-share alerts over work-order and cost feeds.
 
 Each micro-batch changes a few orders and costs, so it should not re-read
-the whole history.  Four tables under ``state_dir`` make that possible:
-
-* ``orders``: current order versions, bucketed by order id.
-* ``costs``: linked cost rows, one per cost id, bucketed by the order they
-  link to, so an order's costs are found by reading its bucket only.
-* ``contributions``: one row per order (its month, planned flag, matched
-  cost rows and their sum), partitioned by month.  Every month partition
-  also holds one zero row, so a month an order leaves is never left stale.
-* ``order_months``: each order's month in ``contributions``, bucketed by
-  order id, to find the partitions an order must leave.
-
-A batch merges the feeds into ``orders`` and ``costs``, recomputes the
-contributions of the orders it touched, rewrites only the month partitions
-those orders leave or enter, re-totals those months in the small ``monthly``
-table (one row per month) and writes the alerts from it.  ``order_months``
-is updated last, so a batch replayed after a failure at any step rewrites
-the same partitions and reaches the same tables.
+the whole history.  Three tables under ``state_dir`` make that possible:
+
+* ``orders``: current order versions and their linked cost rows, bucketed by
+  order id.  An order and its costs share a bucket, so one merge stores both
+  and notes on every row what its order has cost so far.
+* ``totals``: orders and cost per month for each of those buckets.
+* ``alerts``: every month's reactive share and its alert level, if it has one.
+
+A batch is merged into the buckets it touches, and only the totals of those
+buckets are counted anew.  Totals carry the version of the bucket they were
+counted from, so a batch replayed after a failure at any step also catches up
+on what the first attempt left out.
 """
 
 from __future__ import annotations
@@ -28,105 +23,51 @@ from pyspark.sql import functions as F
 from ..functions.numeric import half_up_ratio, money_sum
 from ..functions.text import year_month
 from ..operators.trends import reactive_share_alerts
-from ..plans.merges import merge_latest, rows_of_keys
+from ..plans.merges import BUCKET, merge_orders_with_costs
 from ..sources.versions import current_files, next_version, read_partitions, replace_partitions
 
-PART = "month_part"
-# The two small tables with one row per month are one partition each.
+# The small table with one row per month is one partition.
 WHOLE = "whole"
-# Partition value for orders without a work date.
-NO_MONTH = "none"
-
-
-def _replace(rows: DataFrame, path: str, by: str) -> None:
-    """Replace the partitions of ``by`` that ``rows`` hold; a large one is split over several tasks."""
-    replace_partitions(rows.hint("rebalance", by), path, by, next_version(current_files(rows.sparkSession, path)))
 
 
-def apply_alert_batch(spark: SparkSession, state_dir: str, new_orders: DataFrame, new_costs: DataFrame,
-                      batch_id: int, watch: float = 35, peak: float = 50) -> None:
-    """Fold one batch of order versions and cost rows into the alert tables."""
-    orders_path, costs_path = f"{state_dir}/orders", f"{state_dir}/costs"
-    contrib_path, months_path = f"{state_dir}/contributions", f"{state_dir}/order_months"
-    monthly_path, alerts_path = f"{state_dir}/monthly", f"{state_dir}/alerts"
-
-    linked = new_costs.where(F.col("linked_work_order_id").isNotNull())
-    merge_latest(spark, orders_path, new_orders, ["work_order_id"], "exported_at")
-    merge_latest(spark, costs_path, linked, ["cost_id"], "exported_at", bucket_keys=["linked_work_order_id"])
-
-    ids = new_orders.select("work_order_id").unionByName(
-        linked.select(F.col("linked_work_order_id").alias("work_order_id"))
-    ).distinct()
-    orders = rows_of_keys(spark, orders_path, ids, "work_order_id")
-    if orders is None:
+def _count_changed_buckets(spark: SparkSession, orders_path: str, totals_path: str) -> None:
+    """Bring the monthly totals of every bucket that was written since they were counted up to date."""
+    files = current_files(spark, orders_path)
+    counted = {(r.layout, r.part): r.version for r in current_files(spark, totals_path)}
+    changed = [r.part for r in files if counted.get((r.layout, r.part), 0) < r.version]
+    if not changed:
         return
-    costs = rows_of_keys(spark, costs_path, ids.withColumnRenamed("work_order_id", "linked_work_order_id"),
-                         "linked_work_order_id")
-    if costs is None:
-        costs = linked.where(F.lit(False))
-    per_order = costs.groupBy(F.col("linked_work_order_id").alias("work_order_id")).agg(
-        F.count(F.lit(1)).alias("cost_rows"), F.sum("amount_aud").alias("order_cost")
-    )
-    fresh = orders.join(per_order, "work_order_id", "left").select(
-        "work_order_id",
-        year_month("work_date").alias("work_month"),
-        "planned_unplanned",
-        F.coalesce(F.col("cost_rows"), F.lit(1)).cast("bigint").alias("pairs"),
-        F.coalesce(F.col("order_cost"), F.lit(0)).cast("decimal(38,2)").alias("order_cost"),
-    ).withColumn(PART, F.coalesce(F.col("work_month"), F.lit(NO_MONTH)))
-
-    previous = rows_of_keys(spark, months_path, ids, "work_order_id")
-    months = fresh.select(PART)
-    if previous is not None:
-        months = months.unionByName(previous.select(PART))
-    months = months.distinct()
-    # Bounded by the calendar span of the feed: one value per month touched.
-    touched_months = [r[0] for r in months.collect()]
-    if not touched_months:
-        return
-
-    contrib = read_partitions(spark, contrib_path, PART, touched_months)
-    zero = months.select(
-        F.lit(None).cast("string").alias("work_order_id"),
-        F.when(F.col(PART) != NO_MONTH, F.col(PART)).alias("work_month"),
-        F.lit("Planned").alias("planned_unplanned"),
-        F.lit(0).cast("bigint").alias("pairs"),
-        F.lit(0).cast("decimal(38,2)").alias("order_cost"),
-        PART,
-    )
-    rows = fresh.unionByName(zero)
-    if contrib is not None:
-        kept = contrib.where(F.col("work_order_id").isNotNull()).join(
-            ids, "work_order_id", "left_anti"
-        )
-        rows = kept.select(*rows.columns).unionByName(rows)
-    _replace(rows, contrib_path, PART)
-
+    is_order = F.col("kind") == "order"
     unplanned = F.col("planned_unplanned") == "Unplanned"
-    recount = read_partitions(spark, contrib_path, PART, touched_months).groupBy(PART).agg(
-        F.first("work_month", ignorenulls=True).alias("work_month"),
-        F.sum("pairs").cast("bigint").alias("orders"),
-        money_sum("order_cost").alias("cost"),
-        money_sum("order_cost", unplanned).alias("unplanned_cost"),
+    # Cost rows have no work date; their group keeps a bucket without orders in the table.
+    totals = read_partitions(spark, orders_path, BUCKET, changed, files).groupBy(
+        BUCKET, year_month("work_date").alias("work_month")).agg(
+        F.count_if(is_order).alias("orders"),
+        money_sum("order_cost", is_order).alias("cost"),
+        money_sum("order_cost", is_order & unplanned).alias("unplanned_cost"),
     )
-    monthly = recount
-    old_monthly = read_partitions(spark, monthly_path, WHOLE)
-    if old_monthly is not None:
-        monthly = old_monthly.where(~F.col(PART).isin(touched_months)).select(*recount.columns).unionByName(recount)
-    _replace(monthly.withColumn(WHOLE, F.lit(0)), monthly_path, WHOLE)
+    replace_partitions(totals.repartition(1), totals_path, BUCKET, next_version(files) - 1, files[0].layout)
 
-    trend = read_partitions(spark, monthly_path, WHOLE).where(F.col("orders") > 0).select(
-        "work_month",
-        F.col("orders").alias("total_work_orders"),
-        F.col("cost").alias("total_cost_aud"),
-        half_up_ratio(F.col("unplanned_cost") * 100, F.col("cost"), 2).alias("reactive_share_pct"),
-    )
-    _replace(reactive_share_alerts(trend, watch, peak).withColumn(WHOLE, F.lit(0)), alerts_path, WHOLE)
 
-    index = fresh.select("work_order_id", PART, F.lit(batch_id).cast("bigint").alias("batch_seq"))
-    merge_latest(spark, months_path, index, ["work_order_id"], "batch_seq")
+def apply_alert_batch(spark: SparkSession, state_dir: str, batch: DataFrame, watch: float = 35,
+                      peak: float = 50) -> None:
+    """Fold one batch of order versions and cost rows (see ``merge_orders_with_costs``) into the alert tables."""
+    orders_path, totals_path, alerts_path = (f"{state_dir}/{name}" for name in ("orders", "totals", "alerts"))
+    merge_orders_with_costs(spark, orders_path, batch)
+    _count_changed_buckets(spark, orders_path, totals_path)
+
+    totals = read_partitions(spark, totals_path, BUCKET)
+    if totals is None:
+        return
+    months = totals.where(F.col("orders") > 0).groupBy("work_month").agg(
+        money_sum("cost").alias("cost"), money_sum("unplanned_cost").alias("unplanned_cost")
+    ).select("work_month", half_up_ratio(F.col("unplanned_cost") * 100, F.col("cost"), 2).alias("reactive_share_pct"))
+    levels = reactive_share_alerts(months, watch, peak).select("work_month", "alert_level")
+    shares = months.join(levels, "work_month", "left").withColumn(WHOLE, F.lit(0))
+    replace_partitions(shares.coalesce(1), alerts_path, WHOLE, next_version(current_files(spark, alerts_path)))
 
 
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The alerts as of the last batch, by month."""
-    return read_partitions(spark, f"{state_dir}/alerts", WHOLE).drop(WHOLE).orderBy("work_month")
+    return read_partitions(spark, f"{state_dir}/alerts", WHOLE).drop(WHOLE).where(
+        F.col("alert_level").isNotNull()).orderBy("work_month")

@@ -138,43 +138,26 @@ def run_reactive_share_alerts(spark: SparkSession, orders_landing: str, costs_la
     """Revise monthly reactive-share alerts as order versions and costs arrive.
 
     Both feeds are unioned into one stream.  Each micro-batch merges order
-    versions (latest export wins) and cost rows (one per id) into keyed state
-    tables and updates only the months its orders and costs touch
+    versions (latest export wins) and cost rows (one per id) into one state
+    table and counts only the buckets anew that its orders and costs touch
     (see :mod:`kerbside.streaming.alerts`).
     """
     orders = stream_clean_work_orders(read_landing(spark, orders_landing, "work_orders", max_files_per_trigger))
     costs = stream_clean_costs(read_landing(spark, costs_landing, "cost_ledger", max_files_per_trigger))
     order_feed = orders.select(
         F.lit("order").alias("kind"), F.col("work_order_id").alias("id"), "asset_id", "work_date",
-        "planned_unplanned", F.lit(None).cast("string").alias("link"),
+        "planned_unplanned", F.col("work_order_id").alias("order_id"),
         F.lit(None).cast("decimal(18,2)").alias("amount_aud"), "exported_at",
     )
     cost_feed = costs.select(
         F.lit("cost").alias("kind"), F.col("cost_id").alias("id"), "asset_id",
         F.lit(None).cast("date").alias("work_date"), F.lit(None).cast("string").alias("planned_unplanned"),
-        F.col("linked_work_order_id").alias("link"), "amount_aud", "exported_at",
+        F.col("linked_work_order_id").alias("order_id"), "amount_aud", "exported_at",
     )
-    feed = order_feed.unionByName(cost_feed)
+    feed = order_feed.unionByName(cost_feed).where("order_id is not null")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        new_orders = batch.where(F.col("kind") == "order").select(
-            F.col("id").alias("work_order_id"), "asset_id", "work_date", "planned_unplanned", "exported_at"
-        )
-        new_costs = batch.where(F.col("kind") == "cost").select(
-            F.col("id").alias("cost_id"), "asset_id", F.col("link").alias("linked_work_order_id"),
-            "amount_aud", "exported_at",
-        )
-        apply_alert_batch(batch.sparkSession, state_dir, new_orders, new_costs, batch_id, watch, peak)
-        batch.unpersist()
-
-    q = (
-        feed.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(q)
+    _apply_batches(feed, checkpoint_dir,
+                   lambda session, batch: apply_alert_batch(session, state_dir, batch, watch, peak))
 
 
 def _apply_batches(rows: DataFrame, checkpoint_dir: str, apply) -> None:
