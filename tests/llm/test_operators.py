@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 import random
 import zlib
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import language, sharding, token_files
 from kerbside.llm.decontamination import BenchmarkIndex, with_leaks, word_codes
-from kerbside.llm.line_dedup import deduplicated_lines
+from kerbside.llm.line_dedup import deduplicated_lines, repeated_lines
 from kerbside.llm.mixing import mix_sources, training_order
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality import quality_filter
 from kerbside.llm.sharding import shard_documents
 from kerbside.llm.substrings import LENGTH, repeated_strings
 from kerbside.llm.url_rules import SITE_RULES, WORD_RULES, filter_urls
+from kerbside.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 
@@ -159,6 +161,31 @@ def test_line_dedup(spark, nothing):
     assert deduplicated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_match_brute_force_and_store_little(spark):
+    """Made-up lines of random words, a third of them edited copies of others."""
+    rng = random.Random(12)
+    lines = []
+    for _ in range(1200):
+        if lines and rng.random() < 0.35:
+            words = rng.choice(lines).split(" ")
+            for _ in range(rng.randrange(1 + len(words) // 5)):
+                words[rng.randrange(len(words))] = f"edit{rng.randrange(50)}"
+        else:
+            words = [f"word{int(10 ** rng.uniform(0, 6))}" for _ in range(rng.choice((1, 3, 10, 60, 150)))]
+        lines.append(" ".join(words))
+    docs = [(k, "\n".join(lines[k * 10: k * 10 + 10])) for k in range(120)]
+    sets, expected = [set(x.split()) for x in lines], set()
+    for k, a in enumerate(sets):
+        if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:k]):
+            expected.add((k // 10, k % 10))
+    root = pathlib.Path(checkpoint_root(spark)) / "kerbside"
+    before = set(root.glob("*"))
+    found = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(1)).where("removed").collect()
+    assert {(r.doc_id, r.line_no) for r in found} == expected and len(found) == len(expected) > 100
+    lines_stored = [f for d in set(root.glob("*")) - before if d.name.startswith("lines-") for f in d.glob("*.parquet")]
+    assert 0 < sum(f.stat().st_size for f in lines_stored) < sum(len(t) for _, t in docs) / 5
+
+
 def test_token_files_round_trip(spark, docs, rows, nothing, tmp_path):
     from tokenizers import Tokenizer
 
