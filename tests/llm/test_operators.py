@@ -182,8 +182,10 @@ def test_repeated_lines_match_brute_force_and_store_little(spark):
     before = set(root.glob("*"))
     found = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(1)).where("removed").collect()
     assert {(r.doc_id, r.line_no) for r in found} == expected and len(found) == len(expected) > 100
-    lines_stored = [f for d in set(root.glob("*")) - before if d.name.startswith("lines-") for f in d.glob("*.parquet")]
-    assert 0 < sum(f.stat().st_size for f in lines_stored) < sum(len(t) for _, t in docs) / 5
+    [folder] = [d for d in set(root.glob("*")) - before if d.name.startswith("lines-")]
+    kept = spark.read.parquet(str(folder))
+    [words] = [c for c, kind in kept.dtypes if kind == "array<bigint>"]
+    assert kept.agg(F.sum(F.size(words))).first()[0] == sum(len(x) + (-80 * len(x) // 100) + 1 for x in sets)
 
 
 def test_token_files_round_trip(spark, docs, rows, nothing, tmp_path):
