@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.functions.sql_text import strict_date
+from kerbside.plans import renewal
 from kerbside.plans.forecast import reactive_labels
 from kerbside.plans.renewal import renewal_program_schedule, running_total
 
@@ -101,3 +102,25 @@ def test_a_dear_asset_does_not_stall_the_schedule(spark):
     assert got["A"] == (2026, "funded") and got["B"] == (2027, "funded")
     assert got["DEAR"][1] == "funded" and got["C"][1] == "funded"
     assert got["HUGE"] == (None, "unfunded") and got["UNSCORED"] == (None, "not scored")
+
+
+def test_schedule_orders_only_assets_near_the_budget(spark, monkeypatch):
+    """Made-up assets that differ in condition alone, twenty of each: a year pays for ten."""
+    rows = [(f"A{i:03d}", 2.0 + i % 20 / 10) for i in range(400)]
+    base = spark.createDataFrame(rows, "asset_id string, latest_condition_score double").selectExpr(
+        "asset_id", "'Bridge' as asset_type", "'High' as criticality", "'Low' as flood_risk_zone",
+        "date'2000-01-01' as install_date", "50 as expected_life_years",
+        "cast(10 as decimal(18,2)) as replacement_value_aud", "latest_condition_score",
+        "date'2025-01-01' as latest_inspection_date", "cast(0 as decimal(38,2)) as reactive_cost_24m_aud")
+    ordered = []
+
+    def counted(df, *args, **kwargs):
+        ordered.append(df.count())
+        return running_total(df, *args, **kwargs)
+
+    monkeypatch.setattr(renewal, "running_total", counted)
+    got = renewal_program_schedule(spark, base, years=3, annual_budget_aud=100.0).where("status = 'funded'").collect()
+    worst_first = [a for a, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+    assert [(r.year, r.rank, r.asset_id, r.cumulative_cost_aud) for r in got] == [
+        (2026 + i // 10, i % 10 + 1, a, 10 * (i % 10 + 1)) for i, a in enumerate(worst_first[:30])]
+    assert sum(ordered) < len(rows)
